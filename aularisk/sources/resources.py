@@ -19,6 +19,7 @@ from aularisk.functions.fingerprint import fingerprint
 from aularisk.functions.grades import strict_number
 from aularisk.operators.filters import in_or_null
 from aularisk.operators.windows import latest_per_key
+from aularisk.plans.sqlref import fingerprint_sql, register, strict_sql
 
 # The first load reads everything after this mark, unless a backfill
 # start date is given.
@@ -152,3 +153,63 @@ def resource(name: str) -> Resource:
 
 def cursor_value(r: Resource) -> Column:
     return F.col(r.cursor)
+
+
+# ------------------------------------------------------------ reference SQL
+# What a first full load stores, per raw-layer table, over the raw extracts.
+
+_HISTORY_PARTS = [("persona", "long"), ("alumno", "long"), ("elemento", "long"),
+                  ("elemento_revision", "long"), ("instancia", "long"), ("fecha", "date"),
+                  ("id_acta", "long"), ("folio", "long"), ("renglon", "long"),
+                  ("evaluacion", "long"), ("comision", "long"),
+                  ("actividad_codigo", "text"), ("nota", "text"), ("resultado", "text")]
+
+LANDED_STUDENTS_SQL = register("landed_students", """
+SELECT * EXCLUDE (resultado_asp) FROM students
+WHERE resultado_asp IS NULL OR resultado_asp IN ('A', 'P')
+""")
+
+LANDED_HISTORIA_SQL = register("landed_historia", f"""
+SELECT * FROM (
+  SELECT *, {fingerprint_sql("source_db", _HISTORY_PARTS)} AS dwh_pk
+  FROM historia_academica WHERE fecha > DATE '1900-01-01')
+QUALIFY row_number() OVER (PARTITION BY dwh_pk) = 1
+""")
+
+LANDED_ACADEMIC_SQL = register("landed_academic", f"""
+SELECT * REPLACE ({strict_sql("nota_cursada")} AS nota_cursada) FROM academic
+WHERE anio_academico IS NOT NULL AND fecha_nota > DATE '1900-01-01'
+""")
+
+LANDED_CENSUS_SQL = register("landed_census", """
+SELECT * FROM (
+  SELECT * FROM census
+  QUALIFY row_number() OVER (PARTITION BY source_db, persona
+                             ORDER BY fecha DESC NULLS FIRST) = 1)
+WHERE fecha > DATE '1900-01-01'
+""")
+
+LANDED_DROPOUT_SQL = register("landed_dropout", """
+SELECT alumno, anio_academico, fecha AS fecha_dropout, source_db
+FROM perdida_regularidades WHERE fecha > DATE '1900-01-01'
+""")
+
+LANDED_PERDIDA_SQL = register("landed_perdida", """
+SELECT * FROM perdida_regularidades WHERE fecha > DATE '1900-01-01'
+""")
+
+LANDED_STATUS_SQL = register("landed_status", """
+SELECT * FROM alumnos_hist_calidad WHERE fecha > TIMESTAMP '1900-01-01 00:00:00'
+""")
+
+LANDED_EXAMS_SQL = register("landed_exams", """
+SELECT * FROM exam_inscriptions WHERE fecha_mesa_examen > DATE '1900-01-01'
+""")
+
+LANDED_COURSES_SQL = register("landed_courses", """
+SELECT * FROM course_inscriptions WHERE fecha_inscripcion > TIMESTAMP '1900-01-01 00:00:00'
+""")
+
+LANDED_REINSCRIPTIONS_SQL = register("landed_reinscriptions", """
+SELECT * FROM reinscripciones WHERE fecha_reinscripcion > TIMESTAMP '1900-01-01 00:00:00'
+""")
