@@ -18,8 +18,11 @@ from aularisk.plans import analytics, gold as gold_plans, quality, reports
 from aularisk.plans.gold import gold_tables
 from aularisk.plans.layers import first_load_views
 from aularisk.plans.silver import silver_tables
+from aularisk.plans import pipeline
 from aularisk.session import configure
 from aularisk.sources.raw import RAW_TABLES, RawTables
+from aularisk.sources.resources import RESOURCES
+from aularisk.sources.warehouse import Warehouse
 
 
 class Context:
@@ -324,7 +327,101 @@ def raw_duplicate_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.raw_duplicate_audit({n: c.raw[n] for n in RAW_TABLES})
 
 
+# -------------------------------------------------------------------- loads
+# Each load job runs a first full load into a new warehouse below the
+# session's checkpoint folder and returns what that load stored.
+
+def _load(name: str, doc: str):
+    def job(spark: SparkSession, raw_dir: str, backfill: str | None = None) -> DataFrame:
+        configure(spark)
+        wh = Warehouse.create(spark)
+        sources = pipeline.folder_sources(spark, raw_dir)(RESOURCES[name])
+        run, _ = wh.load(name, sources, backfill)
+        return wh.appended(name, run)
+    job.__name__ = f"load_{name}"
+    job.__doc__ = doc
+    return job
+
+
+load_students = _load("students", "Replace the raw students table (admitted or "
+                      "application-less students) and return it.")
+load_personas = _load("personas", "Replace the raw persons table and return it.")
+load_elementos = _load("elementos", "Replace the raw course catalog and return it.")
+load_attendance = _load("attendance", "Replace the raw attendance table and return it.")
+load_historia_incremental = _load("historia_academica", "Append fingerprinted history rows "
+                                  "past each source's date mark; the rows appended.")
+load_academic_incremental = _load("academic", "Append strictly parsed course evaluations "
+                                  "past each source's mark; the rows appended.")
+load_census_incremental = _load("census", "Append each person's latest survey per source "
+                                "past its mark; the rows appended.")
+load_dropout_incremental = _load("dropout", "Append dropout events past each source's mark.")
+load_perdida_incremental = _load("perdida_regularidades", "Append loss-of-standing events "
+                                 "past each source's mark.")
+load_status_history_incremental = _load("alumnos_hist_calidad", "Append status changes past "
+                                        "each source's timestamp mark.")
+load_exam_inscriptions_incremental = _load("exam_inscriptions", "Append exam sign-ups past "
+                                           "each source's sitting-date mark.")
+load_course_inscriptions_incremental = _load("course_inscriptions", "Append course sign-ups "
+                                             "past each source's timestamp mark.")
+load_reinscriptions_incremental = _load("reinscripciones", "Append re-enrolments past each "
+                                        "source's timestamp mark.")
+
+INCREMENTAL = tuple(n for n, r in RESOURCES.items() if r.mode == "append")
+
+
+def load_marks(spark: SparkSession, raw_dir: str, backfill: str | None = None) -> DataFrame:
+    """The mark each incremental resource holds per source after a first
+    full load."""
+    configure(spark)
+    wh = Warehouse.create(spark)
+    pipeline.load_bronze(wh, pipeline.folder_sources(spark, raw_dir), INCREMENTAL, backfill)
+    return wh.marks()
+
+
+def source_load_status(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per source of the optional resources: loaded, fallback or failed."""
+    configure(spark)
+    wh = Warehouse.create(spark)
+    st = pipeline.load_bronze(wh, pipeline.folder_sources(spark, raw_dir),
+                              [n for n, r in RESOURCES.items() if r.optional])
+    return wh.statuses_frame(st)
+
+
+def bronze_load_all(spark: SparkSession, raw_dir: str, backfill: str | None = None) -> DataFrame:
+    """Load every resource from every source; one status row per pair."""
+    configure(spark)
+    wh = Warehouse.create(spark)
+    return wh.statuses_frame(pipeline.load_bronze(wh, pipeline.folder_sources(spark, raw_dir),
+                                                  backfill=backfill))
+
+
+def silver_rebuild(spark: SparkSession, raw_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Load the raw layer, then rebuild all dimensions and facts; rows per table."""
+    configure(spark)
+    wh = Warehouse.create(spark)
+    pipeline.load_bronze(wh, pipeline.folder_sources(spark, raw_dir))
+    return pipeline.layer_summary(wh, "silver", pipeline.rebuild_silver(wh, as_of))
+
+
+def gold_rebuild(spark: SparkSession, raw_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Load and rebuild silver, then rebuild the marts and feature tables."""
+    configure(spark)
+    wh = Warehouse.create(spark)
+    pipeline.load_bronze(wh, pipeline.folder_sources(spark, raw_dir))
+    pipeline.rebuild_silver(wh, as_of)
+    return pipeline.layer_summary(wh, "gold", pipeline.rebuild_gold(wh))
+
+
+def warehouse_full_refresh(spark: SparkSession, raw_dir: str,
+                           as_of: dt.date | None = None) -> DataFrame:
+    """Load all sources and rebuild every table in order; rows per table."""
+    configure(spark)
+    wh = Warehouse.create(spark)
+    return pipeline.full_refresh(wh, pipeline.folder_sources(spark, raw_dir), as_of)
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "annotations", "dt", "Sequence", "DataFrame", "SparkSession", "analytics",
     "gold_plans", "quality", "reports", "gold_tables", "first_load_views",
-    "silver_tables", "configure", "RAW_TABLES", "RawTables", "Context", "Names"}]
+    "silver_tables", "configure", "RAW_TABLES", "RawTables", "Context", "Names",
+    "pipeline", "RESOURCES", "Warehouse", "INCREMENTAL"}]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from aularisk.functions.grades import lenient_number, strict_number
 from aularisk.operators.flags import flag
 from aularisk.operators.windows import latest_per_key, student_window
+from aularisk.plans.sqlref import lenient_sql, register, strict_sql
 
 # Years since entry covered by the survival curve.
 SURVIVAL_HORIZON = 10
@@ -223,3 +224,154 @@ def distinct_students_per_course_approx(fact_academic: DataFrame,
     f = fact_academic.where(F.col("anio_academico").isNotNull())
     return (f.groupBy("elemento_id", F.col("anio_academico").cast("int").alias("anio_academico"))
             .agg(F.approx_count_distinct("alumno_id", rsd).alias("estudiantes_aprox")))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements of each analysis (see aularisk.plans.sqlref).  The two
+# sketch-based analyses have none: their contract is an error bound.
+
+GRADE_TEXT_PROFILE_SQL = register("grade_text_profile", f"""
+SELECT nota, count(*) AS n_rows, {strict_sql("nota")} AS strict_value,
+       {lenient_sql("nota")} AS lenient_value
+FROM historia_academica WHERE nota IS NOT NULL GROUP BY nota
+""")
+
+STUDENT_YEAR_SPINE_SQL = register("student_year_spine", """
+SELECT alumno_id, CAST(anio_academico AS INTEGER) AS anio_academico,
+       CAST(row_number() OVER (PARTITION BY alumno_id ORDER BY anio_academico) AS INTEGER)
+         AS time_step,
+       CAST(count(*) OVER (PARTITION BY alumno_id) AS INTEGER) AS n_steps,
+       CASE WHEN anio_academico = max(anio_academico) OVER (PARTITION BY alumno_id)
+            THEN 1 ELSE 0 END AS es_ultimo
+FROM (SELECT alumno_id, anio_academico FROM fact_academic_performance
+      UNION SELECT alumno_id, anio_academico FROM fact_reinscription
+      UNION SELECT alumno_id, anio_academico FROM fact_dropout)
+WHERE alumno_id IS NOT NULL AND anio_academico IS NOT NULL
+""")
+
+DROPOUT_LABEL_PANEL_SQL = register("dropout_label_panel", """
+SELECT s.alumno_id, s.anio_academico, s.time_step,
+       CASE WHEN d.alumno_id IS NULL THEN 0 ELSE 1 END AS dropout_en_anio,
+       CAST(lead(CASE WHEN d.alumno_id IS NULL THEN 0 ELSE 1 END)
+            OVER (PARTITION BY s.alumno_id ORDER BY s.anio_academico) AS INTEGER)
+         AS dropout_next_year
+FROM student_year_spine s
+LEFT JOIN (SELECT DISTINCT alumno_id, anio_academico FROM fact_dropout) d
+  ON d.alumno_id = s.alumno_id AND d.anio_academico = s.anio_academico
+""")
+
+ENROLMENT_GAPS_SQL = register("enrolment_gaps", """
+SELECT alumno_id, anio_academico, anio_siguiente,
+       CAST(anio_siguiente - anio_academico - 1 AS INTEGER) AS anios_sin_actividad
+FROM (SELECT alumno_id, anio_academico,
+             lead(anio_academico) OVER (PARTITION BY alumno_id ORDER BY anio_academico)
+               AS anio_siguiente
+      FROM student_year_spine)
+WHERE anio_siguiente > anio_academico + 1
+""")
+
+COURSE_YEAR_OUTCOMES_SQL = register("course_year_outcomes", f"""
+SELECT elemento_id, anio_academico, count(*) AS evaluaciones,
+       count(DISTINCT alumno_id) AS estudiantes,
+       CAST(sum(aprobado_flag) AS BIGINT) AS aprobadas,
+       CAST(sum(reprobado_flag) AS BIGINT) AS reprobadas,
+       CAST(sum(ausente_flag) AS BIGINT) AS ausentes,
+       CAST(sum(aprobado_flag) AS DOUBLE)
+         / nullif(sum(aprobado_flag) + sum(reprobado_flag), 0) AS tasa_aprobacion,
+       avg({lenient_sql("nota")}) AS promedio_nota
+FROM fact_academic_performance
+WHERE anio_academico IS NOT NULL AND elemento_id IS NOT NULL
+GROUP BY elemento_id, anio_academico
+""")
+
+STATUS_TRANSITION_COUNTS_SQL = register("status_transition_counts", """
+SELECT calidad_desde, calidad_hasta, count(*) AS transiciones
+FROM (SELECT lag(calidad) OVER w AS calidad_desde, calidad AS calidad_hasta,
+             row_number() OVER w AS rn
+      FROM alumnos_hist_calidad WHERE alumno IS NOT NULL AND fecha IS NOT NULL
+      WINDOW w AS (PARTITION BY alumno ORDER BY fecha, calidad NULLS FIRST,
+                   motivo_calidad NULLS FIRST))
+WHERE rn > 1 GROUP BY calidad_desde, calidad_hasta
+""")
+
+register("cohort_members", """
+SELECT m.cohorte, m.alumno_id, f.first_drop - m.cohorte AS offset_years
+FROM (SELECT DISTINCT anio_ingreso AS cohorte, alumno_id FROM dim_student
+      WHERE anio_ingreso IS NOT NULL) m
+LEFT JOIN (SELECT alumno_id, min(anio_academico) AS first_drop FROM fact_dropout
+           GROUP BY alumno_id) f ON f.alumno_id = m.alumno_id
+""")
+
+COHORT_SURVIVAL_CURVE_SQL = register("cohort_survival_curve", """
+SELECT CAST(m.cohorte AS INTEGER) AS cohorte, CAST(k.k AS INTEGER) AS k,
+       count(*) AS estudiantes,
+       count(*) FILTER (WHERE m.offset_years <= k.k) AS desertores_acum,
+       1 - count(*) FILTER (WHERE m.offset_years <= k.k) / count(*) AS supervivencia
+FROM cohort_members m, range(0, 11) k(k)
+GROUP BY m.cohorte, k.k
+""")
+
+COURSE_DROPOUT_ASSOCIATION_SQL = register("course_dropout_association", """
+WITH entry AS (SELECT DISTINCT alumno_id, anio_ingreso FROM dim_student
+               WHERE anio_ingreso IS NOT NULL),
+pairs AS (SELECT DISTINCT f.elemento_id, f.alumno_id, e.anio_ingreso
+          FROM fact_academic_performance f
+          JOIN entry e ON e.alumno_id = f.alumno_id AND e.anio_ingreso = f.anio_academico
+          WHERE f.elemento_id IS NOT NULL),
+dropped AS (SELECT DISTINCT e.alumno_id, e.anio_ingreso FROM entry e
+            JOIN fact_dropout d ON d.alumno_id = e.alumno_id
+            WHERE d.anio_academico BETWEEN e.anio_ingreso AND e.anio_ingreso + 1)
+SELECT p.elemento_id, count(DISTINCT p.alumno_id) AS estudiantes,
+       count(DISTINCT CASE WHEN d.alumno_id IS NOT NULL THEN p.alumno_id END) AS desertores,
+       count(DISTINCT CASE WHEN d.alumno_id IS NOT NULL THEN p.alumno_id END)
+         / count(DISTINCT p.alumno_id) AS tasa
+FROM pairs p LEFT JOIN dropped d
+  ON d.alumno_id = p.alumno_id AND d.anio_ingreso = p.anio_ingreso
+GROUP BY p.elemento_id
+""")
+
+STUDENT_YEAR_MEDIAN_GRADE_SQL = register("student_year_median_grade", f"""
+SELECT alumno_id, anio_academico, median(g) AS mediana_nota, count(g) AS n_notas
+FROM (SELECT alumno_id, anio_academico, {lenient_sql("nota")} AS g
+      FROM fact_academic_performance WHERE anio_academico IS NOT NULL)
+GROUP BY alumno_id, anio_academico
+""")
+
+STUDENT_YEAR_SIGNUPS_SQL = register("student_year_signups", """
+SELECT alumno_id, CAST(year(fecha_inscripcion) AS INTEGER) AS anio, count(*) AS inscripciones,
+       count(DISTINCT elemento_id) AS materias, min(fecha_inscripcion) AS primera,
+       max(fecha_inscripcion) AS ultima
+FROM fact_course_enrollment WHERE fecha_inscripcion IS NOT NULL
+GROUP BY alumno_id, year(fecha_inscripcion)
+""")
+
+YEAR_TO_YEAR_RETENTION_SQL = register("year_to_year_retention", """
+WITH members AS (SELECT DISTINCT p.propuesta_id, s.anio_academico, s.alumno_id
+                 FROM student_year_spine s
+                 JOIN (SELECT DISTINCT alumno_id, propuesta_id FROM dim_student
+                       WHERE propuesta_id IS NOT NULL) p ON p.alumno_id = s.alumno_id)
+SELECT m.propuesta_id, m.anio_academico, count(*) AS activos,
+       count(n.alumno_id) AS activos_siguiente, count(n.alumno_id) / count(*) AS tasa_retencion
+FROM members m
+LEFT JOIN student_year_spine n
+  ON n.alumno_id = m.alumno_id AND n.anio_academico = m.anio_academico + 1
+WHERE m.anio_academico < (SELECT max(anio_academico) FROM student_year_spine)
+GROUP BY m.propuesta_id, m.anio_academico
+""")
+
+ORPHAN_KEY_AUDIT_SQL = register("orphan_key_audit", " UNION ALL ".join(
+    f"SELECT '{f}' AS fact, count(*) AS filas, "
+    f"count(*) FILTER (WHERE alumno_id NOT IN (SELECT alumno_id FROM dim_student)) "
+    f"AS filas_huerfanas FROM {f}"
+    for f in ("fact_course_enrollment", "fact_academic_performance",
+              "fact_exam_inscription", "fact_attendance", "fact_reinscription",
+              "fact_dropout", "fact_student_status_history")))
+
+RAW_DUPLICATE_AUDIT_SQL = register("raw_duplicate_audit", " UNION ALL ".join(
+    f"SELECT '{t}' AS tabla, (SELECT count(*) FROM {t}) AS filas, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS filas_distintas, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) "
+    f"AS filas_repetidas"
+    for t in ("students", "personas", "elementos", "historia_academica", "academic",
+              "attendance", "census", "perdida_regularidades", "alumnos_hist_calidad",
+              "exam_inscriptions", "course_inscriptions", "reinscripciones")))
