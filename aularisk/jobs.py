@@ -327,6 +327,27 @@ def raw_duplicate_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.raw_duplicate_audit({n: c.raw[n] for n in RAW_TABLES})
 
 
+# ------------------------------------------------------------------- models
+
+def dropout_risk_classifier(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """P(dropout in the next observed year) for 2022-2024 student-years,
+    from a model trained on earlier years."""
+    from aularisk.plans import models
+    c = _ctx(spark, raw_dir)
+    panel = analytics.dropout_label_panel(_spine(c), c.silver["fact_dropout"])
+    feats, names = models.risk_features(panel, c.gold["mart_student_academic_summary"],
+                                        c.gold["mart_student_engagement"],
+                                        c.silver["dim_student"],
+                                        c.silver["fact_student_status_history"])
+    return models.dropout_risk_classifier(feats, names)
+
+
+def dropout_sequence_forecaster(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Dropout forecasts 1-3 observed years ahead of each student's last year."""
+    from aularisk.plans import models
+    return models.dropout_sequence_forecaster(_ctx(spark, raw_dir).gold["training_dataset"])
+
+
 # -------------------------------------------------------------------- loads
 # Each load job runs a first full load into a new warehouse below the
 # session's checkpoint folder and returns what that load stored.

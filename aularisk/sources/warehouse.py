@@ -115,6 +115,10 @@ class Warehouse:
         """Every committed write, as a DataFrame."""
         return self.spark.createDataFrame(self._commits(), COMMIT_SCHEMA)
 
+    def commit(self, **values) -> None:
+        """Store one commit row (see ``COMMIT_SCHEMA``) after its data."""
+        self._commit(**values)
+
     def _commit(self, **values) -> None:
         values.setdefault("committed_at", dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
         row = tuple(values.get(f.name) for f in COMMIT_SCHEMA.fields)
@@ -150,18 +154,21 @@ class Warehouse:
         cur = [c for c in rows if c.run_id == latest]
         return sorted({c.path for c in cur}), cur[-1].columns
 
-    def exists(self, layer: str, name: str) -> bool:
-        return bool(self._paths(layer, name)[0])
+    def exists(self, layer: str, name: str, exclude_path: str | None = None) -> bool:
+        return any(p != exclude_path for p in self._paths(layer, name)[0])
 
-    def read(self, name: str, layer: str = "raw", run_id: str | None = None) -> DataFrame:
+    def read(self, name: str, layer: str = "raw", run_id: str | None = None,
+             exclude_path: str | None = None) -> DataFrame:
         """A stored table: every committed batch (append) or the latest run
-        (replace and rebuilt layers); ``run_id`` limits it to one run."""
+        (replace and rebuilt layers); ``run_id`` limits it to one run and
+        ``exclude_path`` leaves one batch folder out."""
         if run_id is not None:
             rows = [c for c in self._commits() if c.layer == layer and c.resource == name
                     and c.run_id == run_id]
             paths, columns = sorted({c.path for c in rows}), (rows[-1].columns if rows else None)
         else:
             paths, columns = self._paths(layer, name)
+        paths = [p for p in paths if p != exclude_path]
         if not paths:
             raise KeyError(f"{layer} table {name} has no committed data")
         df = self.spark.read.parquet(*paths)
