@@ -176,6 +176,12 @@ SELECT * FROM (
 QUALIFY row_number() OVER (PARTITION BY dwh_pk) = 1
 """)
 
+HISTORY_BY_FINGERPRINT_SQL = register("history_by_fingerprint", f"""
+SELECT * FROM (
+  SELECT *, {fingerprint_sql("source_db", _HISTORY_PARTS)} AS dwh_pk FROM historia_academica)
+QUALIFY row_number() OVER (PARTITION BY dwh_pk) = 1
+""")
+
 LANDED_ACADEMIC_SQL = register("landed_academic", f"""
 SELECT * REPLACE ({strict_sql("nota_cursada")} AS nota_cursada) FROM academic
 WHERE anio_academico IS NOT NULL AND fecha_nota > DATE '1900-01-01'
@@ -213,3 +219,21 @@ SELECT * FROM course_inscriptions WHERE fecha_inscripcion > TIMESTAMP '1900-01-0
 LANDED_REINSCRIPTIONS_SQL = register("landed_reinscriptions", """
 SELECT * FROM reinscripciones WHERE fecha_reinscripcion > TIMESTAMP '1900-01-01 00:00:00'
 """)
+
+LOAD_MARKS_SQL = register("load_marks", """
+SELECT 'historia_academica' AS resource, source_db, max(fecha) AS mark_date,
+       CAST(NULL AS TIMESTAMP) AS mark_ts FROM landed_historia GROUP BY source_db
+UNION ALL SELECT 'academic', source_db, max(fecha_nota), NULL FROM landed_academic GROUP BY source_db
+UNION ALL SELECT 'census', source_db, max(fecha), NULL FROM landed_census GROUP BY source_db
+UNION ALL SELECT 'dropout', source_db, max(fecha_dropout), NULL FROM landed_dropout GROUP BY source_db
+UNION ALL SELECT 'perdida_regularidades', source_db, max(fecha), NULL FROM landed_perdida
+          GROUP BY source_db
+UNION ALL SELECT 'alumnos_hist_calidad', source_db, NULL, max(fecha) FROM landed_status
+          GROUP BY source_db
+UNION ALL SELECT 'exam_inscriptions', source_db, max(fecha_mesa_examen), NULL FROM landed_exams
+          GROUP BY source_db
+UNION ALL SELECT 'course_inscriptions', source_db, NULL, max(fecha_inscripcion)
+          FROM landed_courses GROUP BY source_db
+UNION ALL SELECT 'reinscripciones', source_db, NULL, max(fecha_reinscripcion)
+          FROM landed_reinscriptions GROUP BY source_db
+""")

@@ -187,7 +187,7 @@ class Warehouse:
                 # source past the mark can repeat a qualifying row.
                 stored = self.read(r.name)
                 stored = r.after_mark(stored.where(F.col("source_db") == F.lit(src.name)), mark)
-                df = df.join(stored.select(r.key), r.key, "left_anti")
+                df = df.join(stored.select(r.key), r.key, "left_anti").select(*df.columns)
         return df
 
     def load(self, resource: Resource | str, sources: Iterable[Source],

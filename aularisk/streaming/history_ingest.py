@@ -71,7 +71,7 @@ def process_batch(wh: Warehouse, stream_name: str, batch: DataFrame, batch_id: i
     df = df.withColumn(KEY, fingerprint(df)).dropDuplicates([KEY])
     stored = _stored_candidates(wh, df, path)
     if stored is not None:
-        df = df.join(stored, KEY, "left_anti")
+        df = df.join(stored, KEY, "left_anti").select(*df.columns)
     columns = ",".join(df.columns)
     df.write.mode("overwrite").parquet(path)
     rows = wh.spark.read.parquet(path).count()
