@@ -27,3 +27,16 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
                       *[F.col(c) for c in others]).alias("__best")
     best = df.groupBy(*keys).agg(F.max(packed).alias("__best"))
     return best.select(*keys, *[F.col(f"__best.{c}").alias(c) for c in others]).select(*df.columns)
+
+
+def dedup_on_key(df: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``: the smallest row over all other columns.
+
+    Rows sharing a key may differ in columns the key does not cover; this
+    keeps the same one on every run and engine (columns compared in order,
+    NULLs first).  It is a declarative ``min(struct(...))`` per key, so
+    copies collapse map-side.
+    """
+    others = [c for c in df.columns if c != key]
+    best = df.groupBy(key).agg(F.min(F.struct(*others)).alias("__row"))
+    return best.select(key, "__row.*").select(*df.columns)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from aularisk.functions.fingerprint import fingerprint
 from aularisk.functions.grades import strict_number
 from aularisk.operators.filters import in_or_null
-from aularisk.operators.windows import latest_per_key
+from aularisk.operators.windows import dedup_on_key, latest_per_key
 from aularisk.plans.sqlref import fingerprint_sql, register, strict_sql
 
 # The first load reads everything after this mark, unless a backfill
@@ -116,7 +116,7 @@ class Resource:
         if self.mode == "append":
             df = self.after_mark(df, self.start_mark(backfill))
         if self.key is not None:
-            df = self.with_key(df).dropDuplicates([self.key])
+            df = dedup_on_key(self.with_key(df), self.key)
         return df
 
 
@@ -164,6 +164,14 @@ _HISTORY_PARTS = [("persona", "long"), ("alumno", "long"), ("elemento", "long"),
                   ("evaluacion", "long"), ("comision", "long"),
                   ("actividad_codigo", "text"), ("nota", "text"), ("resultado", "text")]
 
+# Rows sharing a fingerprint: the smallest over all columns, NULLs first.
+_HISTORY_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in (
+    "alumno", "persona", "elemento", "elemento_revision", "instancia", "fecha", "id_acta",
+    "folio", "renglon", "evaluacion", "comision", "actividad_codigo", "nota",
+    "nota_descripcion", "resultado", "resultado_descripcion", "tipo", "origen",
+    "periodo_lectivo", "plan_version", "anio_academico", "creditos", "pct_asistencia",
+    "nro_resolucion", "fecha_vigencia", "nua", "observaciones", "source_db"))
+
 LANDED_STUDENTS_SQL = register("landed_students", """
 SELECT * EXCLUDE (resultado_asp) FROM students
 WHERE resultado_asp IS NULL OR resultado_asp IN ('A', 'P')
@@ -173,13 +181,13 @@ LANDED_HISTORIA_SQL = register("landed_historia", f"""
 SELECT * FROM (
   SELECT *, {fingerprint_sql("source_db", _HISTORY_PARTS)} AS dwh_pk
   FROM historia_academica WHERE fecha > DATE '1900-01-01')
-QUALIFY row_number() OVER (PARTITION BY dwh_pk) = 1
+QUALIFY row_number() OVER (PARTITION BY dwh_pk ORDER BY {_HISTORY_ORDER}) = 1
 """)
 
 HISTORY_BY_FINGERPRINT_SQL = register("history_by_fingerprint", f"""
 SELECT * FROM (
   SELECT *, {fingerprint_sql("source_db", _HISTORY_PARTS)} AS dwh_pk FROM historia_academica)
-QUALIFY row_number() OVER (PARTITION BY dwh_pk) = 1
+QUALIFY row_number() OVER (PARTITION BY dwh_pk ORDER BY {_HISTORY_ORDER}) = 1
 """)
 
 LANDED_ACADEMIC_SQL = register("landed_academic", f"""

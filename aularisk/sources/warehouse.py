@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aularisk.operators.windows import dedup_on_key
 from aularisk.session import configure, new_folder
 from aularisk.sources.multi import Source
 from aularisk.sources.resources import RESOURCES, Resource
@@ -181,7 +182,7 @@ class Warehouse:
         if r.mode == "append":
             df = r.after_mark(df, mark)
         if r.key is not None:
-            df = r.with_key(df).dropDuplicates([r.key])
+            df = dedup_on_key(r.with_key(df), r.key)
             if self.exists("raw", r.name):
                 # Fingerprints cover the cursor, so only stored rows of this
                 # source past the mark can repeat a qualifying row.

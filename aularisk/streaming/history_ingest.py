@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from aularisk.functions.fingerprint import fingerprint
+from aularisk.operators.windows import dedup_on_key
 from aularisk.sources.raw import normalize_types
 from aularisk.sources.warehouse import Warehouse
 
@@ -68,7 +69,7 @@ def process_batch(wh: Warehouse, stream_name: str, batch: DataFrame, batch_id: i
     """Fingerprint, de-duplicate and store one micro-batch, then commit it."""
     path = f"{wh.root}/raw/{RESOURCE}/stream={stream_name}/batch={batch_id}"
     df = normalize_types(batch)
-    df = df.withColumn(KEY, fingerprint(df)).dropDuplicates([KEY])
+    df = dedup_on_key(df.withColumn(KEY, fingerprint(df)), KEY)
     stored = _stored_candidates(wh, df, path)
     if stored is not None:
         df = df.join(stored, KEY, "left_anti").select(*df.columns)
