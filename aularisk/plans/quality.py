@@ -16,17 +16,20 @@ FACT_TABLES = ("fact_course_enrollment", "fact_academic_performance",
 def orphan_key_audit(dim_student: DataFrame, facts: Mapping[str, DataFrame]) -> DataFrame:
     """Per fact: rows, and rows whose student id is not in dim_student.
 
-    The distinct student ids are joined once per fact with a left join
-    (no row multiplication), and each fact is counted in one pass.
+    Each fact is first reduced to a row count per student id (map-side, so
+    an id holding many rows costs nothing extra), then those counts meet
+    the distinct known ids in a left join without row multiplication.
     """
-    ids = dim_student.select("alumno_id").where(F.col("alumno_id").isNotNull()).distinct() \
-        .withColumn("_known", F.lit(1))
+    ids = (dim_student.select("alumno_id").where(F.col("alumno_id").isNotNull()).distinct()
+           .withColumn("_known", F.lit(1)))
     parts = []
     for name in FACT_TABLES:
-        f = facts[name].select("alumno_id").join(ids, "alumno_id", "left")
+        per_id = facts[name].groupBy("alumno_id").agg(F.count(F.lit(1)).alias("_n"))
+        f = per_id.join(ids, "alumno_id", "left")
         parts.append(f.agg(F.lit(name).alias("fact"),
-                           F.count(F.lit(1)).alias("filas"),
-                           F.count(F.when(F.col("_known").isNull(), 1)).alias("filas_huerfanas")))
+                           F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("filas"),
+                           F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("_n"))),
+                                      F.lit(0)).cast("long").alias("filas_huerfanas")))
     return reduce(DataFrame.unionByName, parts)
 
 
