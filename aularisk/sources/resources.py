@@ -54,6 +54,32 @@ def _census(df: DataFrame) -> DataFrame:
                           [F.col("fecha").isNull(), F.col("fecha")])
 
 
+# Types pinned on history rows, whatever a source's view reports.
+HISTORY_TYPE_HINTS = {
+    "dwh_pk": "string", "nro_resolucion": "string", "nro_resolucion_descripcion": "string",
+    "reconocimiento_nro_tramite": "string", "reconocimiento_nro_tramite_original": "string",
+    "reconocimiento_tipo_tramite": "string", "reconocimiento_act": "string", "nua": "string",
+    "fecha_vigencia": "date",
+}
+
+
+def apply_type_hints(df: DataFrame, hints: dict[str, str]) -> DataFrame:
+    """Cast the hinted columns a frame has; others keep their types."""
+    cols = [F.col(c).cast(hints[c]).alias(c) if c in hints else F.col(c) for c in df.columns]
+    return df.select(*cols)
+
+
+def align_cursor_type(df: DataFrame, col: str, kind: str) -> DataFrame:
+    """Give a cursor column the resource's type: a timestamp becomes its
+    date, a date becomes midnight; NULL stays NULL."""
+    target = "timestamp" if kind == "timestamp" else "date"
+    current = dict(df.dtypes).get(col)
+    if current is None or current == target:
+        return df
+    converted = F.to_date(F.col(col)) if target == "date" else F.col(col).cast("timestamp")
+    return df.withColumn(col, converted)
+
+
 @dataclass(frozen=True)
 class Resource:
     """How one raw table is loaded.
@@ -78,6 +104,14 @@ class Resource:
     key: str | None = None
     fallback: str | None = None
     optional: bool = False
+    hints: tuple = ()
+
+    def prepare(self, df: DataFrame) -> DataFrame:
+        """Shape one source's extract and align its cursor's type."""
+        df = self.shape(df)
+        if self.cursor is not None:
+            df = align_cursor_type(df, self.cursor, self.cursor_kind)
+        return apply_type_hints(df, dict(self.hints)) if self.hints else df
 
     def start_mark(self, backfill: str | None = None):
         """The mark of a first load: a valid ISO date given, else 1900-01-01."""
@@ -112,7 +146,7 @@ class Resource:
         Shaping and cursor marks are per source: ``source_db`` is part of
         every per-source key, so one pass over all sources is equivalent.
         """
-        df = self.shape(extract)
+        df = self.prepare(extract)
         if self.mode == "append":
             df = self.after_mark(df, self.start_mark(backfill))
         if self.key is not None:
@@ -127,7 +161,8 @@ RESOURCES: dict[str, Resource] = {r.name: r for r in (
     Resource("attendance", "attendance", "replace"),
     Resource("historia_academica", "historia_academica", "append",
              cursor="fecha", cursor_kind="date", key="dwh_pk",
-             fallback="historia_academica_basica", optional=True),
+             fallback="historia_academica_basica", optional=True,
+             hints=tuple(HISTORY_TYPE_HINTS.items())),
     Resource("academic", "academic", "append", shape=_academic,
              cursor="fecha_nota", cursor_kind="date"),
     Resource("census", "census", "append", shape=_census,

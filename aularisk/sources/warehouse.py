@@ -178,7 +178,7 @@ class Warehouse:
     # ------------------------------------------------------------- loads
     def _extract(self, r: Resource, src: Source, table: str, mark) -> DataFrame:
         df = src.read(table).withColumn("source_db", F.lit(src.name))
-        df = r.shape(df)
+        df = r.prepare(df)
         if r.mode == "append":
             df = r.after_mark(df, mark)
         if r.key is not None:

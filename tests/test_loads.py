@@ -140,3 +140,11 @@ def test_folder_sources_and_pushdown(spark, data_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "fecha_nota" in plan and "source_db" in plan
     assert df.where(F.col("source_db") != "acad_main").count() == 0
+
+
+def test_timestamp_cursor_from_a_source_is_aligned_to_dates(spark, data_dir, wh):
+    h = _history(spark, data_dir, [evaluation(1, 2020, "P", "8")])
+    h = h.withColumn("fecha", F.to_timestamp(F.lit("2020-06-01 13:45:00")))
+    run, st = wh.load("historia_academica", [FrameSource("s", {"historia_academica": h})])
+    got = wh.appended("historia_academica", run)
+    assert dict(got.dtypes)["fecha"] == "date" and st[0].mark_date == dt.date(2020, 6, 1)
