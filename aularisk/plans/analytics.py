@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from aularisk.functions.grades import lenient_number, strict_number
 from aularisk.operators.flags import flag
-from aularisk.operators.windows import latest_per_key, student_window
+from aularisk.operators.windows import bucketed_transitions, latest_per_key, student_window
 from aularisk.plans.sqlref import lenient_sql, register, strict_sql
 
 # Years since entry covered by the survival curve.
@@ -101,14 +101,12 @@ def course_year_outcomes(fact_academic: DataFrame) -> DataFrame:
 def status_transition_counts(alumnos_hist_calidad: DataFrame) -> DataFrame:
     """How often each status follows another for the same student id."""
     h = alumnos_hist_calidad.where(F.col("alumno").isNotNull() & F.col("fecha").isNotNull())
-    w = Window.partitionBy("alumno").orderBy(
-        F.col("fecha").asc_nulls_first(), F.col("calidad").asc_nulls_first(),
-        F.col("motivo_calidad").asc_nulls_first())
-    pairs = h.select(F.lag("calidad").over(w).alias("calidad_desde"),
-                     F.col("calidad").alias("calidad_hasta"),
-                     (F.row_number().over(w) > 1).alias("_has_prev"))
-    return (pairs.where("_has_prev")
-            .groupBy("calidad_desde", "calidad_hasta")
+    order = ["fecha", "calidad", "motivo_calidad"]
+    # Pairs are found per student and day and stitched across days, so one
+    # id with very many changes is spread over tasks.
+    pairs = bucketed_transitions(h, "alumno", order, F.to_date("fecha"), "calidad",
+                                 "calidad_desde", "calidad_hasta")
+    return (pairs.groupBy("calidad_desde", "calidad_hasta")
             .agg(F.count(F.lit(1)).alias("transiciones")))
 
 
