@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,23 +45,30 @@ def load_bronze(wh: Warehouse, sources_for: Callable[[Resource], Sequence[Source
     return wh.load_all(sources_for, names, backfill)
 
 
-def rebuild_silver(wh: Warehouse, as_of: dt.date | None = None) -> list[str]:
+def _write_all(wh: Warehouse, layer: str, tables, parallel: int) -> list[str]:
+    # Plans are built first (on this thread), then written as concurrent jobs.
+    plans = [(name, tables[name]) for name in tables]
+
+    def write(item):
+        name, df = item
+        parts = ("anio_academico",) if layer == "silver" and name in PARTITIONED_BY_YEAR else ()
+        wh.write_table(layer, name, df, parts)
+        return name
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        return list(pool.map(write, plans))
+
+
+def rebuild_silver(wh: Warehouse, as_of: dt.date | None = None, parallel: int = 4) -> list[str]:
     """Rebuild all dimensions and facts from the stored raw layer."""
     bronze = Layer({name: (lambda n=name: wh.read(n)) for name in RESOURCES})
-    silver = silver_tables(bronze, as_of)
-    for name in silver:
-        parts = ("anio_academico",) if name in PARTITIONED_BY_YEAR else ()
-        wh.write_table("silver", name, silver[name], parts)
-    return list(silver)
+    return _write_all(wh, "silver", silver_tables(bronze, as_of), parallel)
 
 
-def rebuild_gold(wh: Warehouse) -> list[str]:
+def rebuild_gold(wh: Warehouse, parallel: int = 4) -> list[str]:
     """Rebuild the marts and feature tables from the stored silver layer."""
     silver = Layer({name: (lambda n=name: wh.read(n, "silver")) for name in wh.tables("silver")})
-    gold = gold_tables(silver)
-    for name in gold:
-        wh.write_table("gold", name, gold[name])
-    return list(gold)
+    return _write_all(wh, "gold", gold_tables(silver), parallel)
 
 
 def layer_summary(wh: Warehouse, layer: str, names: Sequence[str]) -> DataFrame:

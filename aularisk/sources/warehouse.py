@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
@@ -101,16 +102,18 @@ class Warehouse:
 
     def _commits(self) -> list:
         # The commit log: a few rows per load, never data rows.
-        if self._commits_cache is None:
+        cache = self._commits_cache
+        if cache is None:
             try:
-                self._commits_cache = self.spark.read.schema(COMMIT_SCHEMA) \
-                    .parquet(self.state_path).collect()
+                cache = self.spark.read.schema(COMMIT_SCHEMA) \
+                    .parquet(f"{self.state_path}/*").collect()
             except Exception as exc:  # no commit stored yet
                 if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                    self._commits_cache = []
+                    cache = []
                 else:
                     raise
-        return self._commits_cache
+            self._commits_cache = cache
+        return cache
 
     def commit_log(self) -> DataFrame:
         """Every committed write, as a DataFrame."""
@@ -123,8 +126,10 @@ class Warehouse:
     def _commit(self, **values) -> None:
         values.setdefault("committed_at", dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
         row = tuple(values.get(f.name) for f in COMMIT_SCHEMA.fields)
+        # One folder per commit: concurrent loads never share an output
+        # folder, and a commit appears only when its write completes.
         (self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self.state_path))
+         .write.parquet(f"{self.state_path}/commit-{_run_id()}"))
         self._commits_cache = None
 
     def mark(self, resource: Resource, source: str):
@@ -257,14 +262,23 @@ class Warehouse:
         return self.read(resource, "raw", run_id=run_id)
 
     def load_all(self, sources_for: Callable[[Resource], Sequence[Source]],
-                 names: Sequence[str] | None = None,
-                 backfill: str | None = None) -> list[LoadStatus]:
-        """Load several resources (all by default), each with its own mode."""
-        out = []
-        for name in names or list(RESOURCES):
-            r = RESOURCES[name]
-            out.extend(self.load(r, sources_for(r), backfill)[1])
-        return out
+                 names: Sequence[str] | None = None, backfill: str | None = None,
+                 parallel: int = 4) -> list[LoadStatus]:
+        """Load several resources (all by default), each with its own mode.
+
+        Resources are independent, so up to ``parallel`` of them load at
+        once as concurrent Spark jobs; their statuses keep the given order.
+        """
+        names = list(names or RESOURCES)
+        resolved = [(RESOURCES[n], sources_for(RESOURCES[n])) for n in names]
+
+        def one(item):
+            r, sources = item
+            return self.load(r, sources, backfill)[1]
+
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            results = list(pool.map(one, resolved))
+        return [s for part in results for s in part]
 
     def statuses_frame(self, statuses: Sequence[LoadStatus]) -> DataFrame:
         rows = [(s.resource, s.source_db, s.status, s.query, s.rows, s.mark_date,
