@@ -172,6 +172,11 @@ def faculty_risk_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.faculty_risk_summary(*_risk_inputs(_ctx(spark, raw_dir)))
 
 
+def faculty_risk_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Students per faculty, year and risk tier, over all years."""
+    return reports.faculty_risk_trend(*_risk_inputs(_ctx(spark, raw_dir)))
+
+
 def risk_distribution(spark: SparkSession, raw_dir: str, faculties: Names = None) -> DataFrame:
     """Students per risk tier in the latest year."""
     return reports.risk_distribution(*_risk_inputs(_ctx(spark, raw_dir)), faculties)
@@ -302,6 +307,13 @@ def year_to_year_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.year_to_year_retention(_spine(c), c.silver["dim_student"])
 
 
+def program_year_dropout_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Active students, same-year dropouts and the rate per programme and year."""
+    c = _ctx(spark, raw_dir)
+    return analytics.program_year_dropout_rate(_spine(c), c.silver["fact_dropout"],
+                                               c.silver["dim_student"])
+
+
 def course_grade_quantiles_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Approximate grade quartiles per course."""
     return analytics.course_grade_quantiles_approx(

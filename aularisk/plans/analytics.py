@@ -203,6 +203,23 @@ def year_to_year_retention(spine: DataFrame, dim_student: DataFrame) -> DataFram
                     (F.col("activos_siguiente") / F.col("activos")).alias("tasa_retencion"))
 
 
+def program_year_dropout_rate(spine: DataFrame, fact_dropout: DataFrame,
+                              dim_student: DataFrame) -> DataFrame:
+    """Per programme and academic year: active students (a spine row that
+    year), how many of them lost standing that year, and the rate."""
+    prog = (dim_student.where(F.col("propuesta_id").isNotNull())
+            .select("alumno_id", "propuesta_id").distinct())
+    active = spine.select("alumno_id", "anio_academico").join(prog, "alumno_id", "inner")
+    drops = (fact_dropout.where(F.col("anio_academico").isNotNull())
+             .select("alumno_id", "anio_academico").distinct().withColumn("_d", F.lit(1)))
+    j = active.join(drops, ["alumno_id", "anio_academico"], "left")
+    g = j.groupBy("propuesta_id", "anio_academico").agg(
+        F.count_distinct("alumno_id").alias("activos"),
+        F.count_distinct(F.when(F.col("_d") == 1, F.col("alumno_id"))).alias("desertores"))
+    return g.select("propuesta_id", F.col("anio_academico").cast("int"), "activos",
+                    "desertores", (F.col("desertores") / F.col("activos")).alias("tasa_desercion"))
+
+
 def course_grade_quantiles_approx(fact_academic: DataFrame,
                                   accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per course: exact grade count and sketch quartiles (rank error at
@@ -357,6 +374,21 @@ WHERE m.anio_academico < (SELECT max(anio_academico) FROM student_year_spine)
 GROUP BY m.propuesta_id, m.anio_academico
 """)
 
+PROGRAM_YEAR_DROPOUT_RATE_SQL = register("program_year_dropout_rate", """
+SELECT a.propuesta_id, a.anio_academico, count(DISTINCT a.alumno_id) AS activos,
+       count(DISTINCT CASE WHEN d.alumno_id IS NOT NULL THEN a.alumno_id END) AS desertores,
+       count(DISTINCT CASE WHEN d.alumno_id IS NOT NULL THEN a.alumno_id END)
+         / count(DISTINCT a.alumno_id) AS tasa_desercion
+FROM (SELECT DISTINCT s.alumno_id, s.anio_academico, p.propuesta_id
+      FROM student_year_spine s
+      JOIN (SELECT DISTINCT alumno_id, propuesta_id FROM dim_student
+            WHERE propuesta_id IS NOT NULL) p ON p.alumno_id = s.alumno_id) a
+LEFT JOIN (SELECT DISTINCT alumno_id, anio_academico FROM fact_dropout
+           WHERE anio_academico IS NOT NULL) d
+  ON d.alumno_id = a.alumno_id AND d.anio_academico = a.anio_academico
+GROUP BY a.propuesta_id, a.anio_academico
+""")
+
 ORPHAN_KEY_AUDIT_SQL = register("orphan_key_audit", " UNION ALL ".join(
     f"SELECT '{f}' AS fact, count(*) AS filas, "
     f"count(*) FILTER (WHERE alumno_id NOT IN (SELECT alumno_id FROM dim_student)) "
