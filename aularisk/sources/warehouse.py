@@ -188,14 +188,35 @@ class Warehouse:
             df = r.after_mark(df, mark)
         if r.key is not None:
             df = dedup_on_key(r.with_key(df), r.key)
-            if self.exists("raw", r.name):
+            paths = self._candidate_paths(r, src.name, mark)
+            if paths:
                 # Fingerprints cover the cursor, so only stored rows of this
                 # source past the mark can repeat a qualifying row.
-                stored = self.read(r.name)
+                stored = self.spark.read.parquet(*paths)
                 stored = r.after_mark(stored.where(F.col("source_db") == F.lit(src.name)), mark)
                 df = df.join(stored.select(r.key), r.key, "left_anti").select(*df.columns)
         return df
 
+    def _candidate_paths(self, r: Resource, source: str, mark) -> list[str]:
+        """Stored batches that can hold rows of ``source`` past ``mark``.
+
+        A batch loaded past a cursor ends at its commit mark, so batches of
+        this source whose mark is not after ``mark`` are skipped unread, as
+        are other sources' batches; batches without a mark (stream writes)
+        are kept.
+        """
+        key = "mark_ts" if r.cursor_kind == "timestamp" else "mark_date"
+        paths = set()
+        for c in self._commits():
+            if c.layer != "raw" or c.resource != r.name:
+                continue
+            if c.source_db is not None and c.source_db != source:
+                continue  # fingerprints include the source
+            end = getattr(c, key)
+            if end is None or end > mark:
+                paths.add(c.path)
+        return sorted(paths)
+
     def load(self, resource: Resource | str, sources: Iterable[Source],
              backfill: str | None = None,
              on_written: Callable[[Resource, Source, str], None] | None = None

@@ -148,3 +148,14 @@ def test_timestamp_cursor_from_a_source_is_aligned_to_dates(spark, data_dir, wh)
     run, st = wh.load("historia_academica", [FrameSource("s", {"historia_academica": h})])
     got = wh.appended("historia_academica", run)
     assert dict(got.dtypes)["fecha"] == "date" and st[0].mark_date == dt.date(2020, 6, 1)
+
+
+def test_stream_written_rows_are_not_loaded_again(spark, data_dir, wh):
+    from aularisk.streaming.history_ingest import process_batch
+    h = _history(spark, data_dir, [evaluation(1, 2020, "P", "8", source_db="s"),
+                                   evaluation(2, 2021, "P", "9", source_db="s")])
+    process_batch(wh, "feed", h.where("alumno = 1"), 0)
+    run, st = wh.load("historia_academica", [FrameSource("s", {"historia_academica": h})])
+    assert st[0].rows == 1 and wh.read("historia_academica").count() == 2
+    assert wh._candidate_paths(RESOURCES["historia_academica"], "s", st[0].mark_date) == [
+        c.path for c in wh._commits() if c.query == "stream:feed"]
