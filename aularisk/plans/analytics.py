@@ -14,6 +14,7 @@ from aularisk.functions.grades import lenient_number, strict_number
 from aularisk.operators.flags import flag
 from aularisk.operators.windows import bucketed_transitions, latest_per_key, student_window
 from aularisk.plans.sqlref import lenient_sql, register, strict_sql
+from aularisk.sources.resources import census_tie_order
 
 # Years since entry covered by the survival curve.
 SURVIVAL_HORIZON = 10
@@ -251,6 +252,12 @@ SELECT nota, count(*) AS n_rows, {strict_sql("nota")} AS strict_value,
 FROM historia_academica WHERE nota IS NOT NULL GROUP BY nota
 """)
 
+CENSUS_CURRENT_PER_PERSON_SQL = register("census_current_per_person", f"""
+SELECT * FROM census WHERE fecha IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY persona
+                           ORDER BY fecha DESC, {census_tie_order(())}) = 1
+""")
+
 STUDENT_YEAR_SPINE_SQL = register("student_year_spine", """
 SELECT alumno_id, CAST(anio_academico AS INTEGER) AS anio_academico,
        CAST(row_number() OVER (PARTITION BY alumno_id ORDER BY anio_academico) AS INTEGER)

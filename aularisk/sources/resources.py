@@ -226,11 +226,36 @@ SELECT * REPLACE ({strict_sql("nota_cursada")} AS nota_cursada) FROM academic
 WHERE anio_academico IS NOT NULL AND fecha_nota > DATE '1900-01-01'
 """)
 
-LANDED_CENSUS_SQL = register("landed_census", """
+# Census columns after the person key, in table order.
+CENSUS_FIELDS = (
+    "fecha", "estado_civil", "estado_civil_desc", "union_pareja", "cantidad_hijos",
+    "situacion_padre", "situacion_madre", "cobertura_salud", "tipo_vivienda",
+    "tipo_vivienda_desc", "vive_con", "periodo_lectivo_calle", "periodo_lectivo_numero",
+    "periodo_lectivo_departamento", "periodo_lectivo_departamento_desc",
+    "periodo_lectivo_localidad", "periodo_lectivo_localidad_desc", "periodo_lectivo_barrio",
+    "periodo_lectivo_codigo_postal", "procedencia_calle", "procedencia_numero",
+    "procedencia_departamento", "procedencia_departamento_desc", "procedencia_localidad",
+    "procedencia_localidad_desc", "procedencia_barrio", "procedencia_codigo_postal",
+    "trabajo_existe", "trabajo_existe_desc", "trabajo_hora_sem", "beca",
+    "costeos_estudios_familiar", "costeos_estudios_plan_social", "costeos_estudios_trabajo",
+    "costeos_estudios_beca", "costeos_estudios_otro", "costeos_estudios_descripcion",
+    "tecnologia_int_casa", "tecnologia_pc_casa", "tecnologia_int_movil", "deportes",
+    "disc_auditiva", "disc_visual", "disc_motora", "disc_otra", "otra_descripcion",
+    "nivel_estudio", "nivel_estudio_desc", "institucion", "institucion_desc",
+    "institucion_otra", "colegio", "colegio_desc", "colegio_otra", "source_db")
+
+
+def census_tie_order(keys: tuple[str, ...]) -> str:
+    """Among surveys of equal date, the largest row wins (NULLs smallest)."""
+    return ", ".join(f"{c} DESC NULLS LAST" for c in CENSUS_FIELDS if c not in keys)
+
+
+LANDED_CENSUS_SQL = register("landed_census", f"""
 SELECT * FROM (
   SELECT * FROM census
   QUALIFY row_number() OVER (PARTITION BY source_db, persona
-                             ORDER BY fecha DESC NULLS FIRST) = 1)
+                             ORDER BY fecha IS NULL DESC, fecha DESC NULLS LAST,
+                                      {census_tie_order(("source_db",))}) = 1)
 WHERE fecha > DATE '1900-01-01'
 """)
 

@@ -159,3 +159,24 @@ def test_stream_written_rows_are_not_loaded_again(spark, data_dir, wh):
     assert st[0].rows == 1 and wh.read("historia_academica").count() == 2
     assert wh._candidate_paths(RESOURCES["historia_academica"], "s", st[0].mark_date) == [
         c.path for c in wh._commits() if c.query == "stream:feed"]
+
+
+def test_later_survey_adds_a_second_stored_row(spark, data_dir, wh):
+    from aularisk.plans.gold import static_features
+    from aularisk.plans.silver import dim_census, dim_persona, dim_student, dim_ubicacion
+    from fakes import student
+    raw1 = FakeRaw(spark, f"{data_dir}/sf0.001", census=[
+        dict(persona=1001, fecha=dt.date(2020, 3, 1), source_db="s")], students=[student(1)])
+    wh.load("census", [FrameSource("s", {"census": raw1["census"]})])
+    raw2 = FakeRaw(spark, f"{data_dir}/sf0.001", census=[
+        dict(persona=1001, fecha=dt.date(2020, 3, 1), source_db="s"),
+        dict(persona=1001, fecha=dt.date(2022, 3, 1), source_db="s")])
+    wh.load("census", [FrameSource("s", {"census": raw2["census"]})])
+    stored = wh.read("census")
+    assert sorted(r.fecha for r in stored.collect()) == [dt.date(2020, 3, 1), dt.date(2022, 3, 1)]
+    students = RESOURCES["students"].first_load(raw1["students"])
+    from aularisk.plans.silver import dim_facultad
+    ds = dim_student(students, dim_facultad(students))
+    sf = static_features(ds, dim_persona(raw1["personas"]), dim_ubicacion(students),
+                         dim_census(stored))
+    assert sf.count() == 2
