@@ -97,3 +97,19 @@ def test_approximate_quartiles_within_rank_bound(spark, folder):
                                           | (F.col(f"lt_{p}") > target + slack)))
     assert bad.count() == 0
     assert q.where(~((F.col("p25") <= F.col("p50")) & (F.col("p50") <= F.col("p75")))).count() == 0
+
+
+def test_panel_lag_flag_is_one_or_null(spark, folder):
+    t = jobs.temporal_features(spark, folder)
+    assert t.where(F.col("tuvo_reinscripcion_anterior") == 0).count() == 0
+    assert t.where(F.col("tuvo_reinscripcion_anterior") == 1).count() > 0
+
+
+def test_training_sequence_metadata(spark, folder):
+    d = jobs.training_dataset(spark, folder)
+    per = d.groupBy("alumno_id").agg(F.count("*").alias("n"),
+                                     F.max("sequence_length").alias("len"),
+                                     F.min("sequence_length").alias("len_min"),
+                                     F.sum("is_last_observation").alias("last"))
+    assert per.where((F.col("n") != F.col("len")) | (F.col("len") != F.col("len_min"))
+                     | (F.col("last") < 1)).count() == 0
