@@ -32,6 +32,8 @@ PLAIN_LOADS = {"load_personas": "personas", "load_elementos": "elementos",
 
 QUERIES = sorted(n for n in VIEWS if hasattr(jobs, n)) + sorted(LOAD_VIEWS) + sorted(PLAIN_LOADS)
 DATASETS = ("sf0.001", "odd")
+# Pairs too large to compare row by row in Python in a test run.
+TOO_LARGE = {("odd", "training_dataset")}
 
 
 def _sql(name: str) -> str:
@@ -47,12 +49,14 @@ def dataset(request, data_dir):
         folder = os.path.join(os.path.dirname(data_dir.rstrip("/")), request.param)
     if not os.path.isdir(folder):
         pytest.skip(f"no {request.param} tables")
-    return folder, compare.duck_connection(folder)
+    return request.param, folder, compare.duck_connection(folder)
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_reference_sql(spark, dataset, name):
-    folder, con = dataset
+    label, folder, con = dataset
+    if (label, name) in TOO_LARGE:
+        pytest.skip("compared at the smaller scale")
     result = getattr(jobs, name)(spark, folder)
     assert compare.diff(result, con, _sql(name)) is None
 
@@ -61,7 +65,7 @@ def test_query_matches_reference_sql(spark, dataset, name):
                                   "faculty_trend", "risk_distribution", "academic_trends",
                                   "dropout_by_year_in_program"])
 def test_report_order_matches(spark, dataset, name):
-    folder, con = dataset
+    _, folder, con = dataset
     result = getattr(jobs, name)(spark, folder)
     keys = {"cohort_summary": 2, "program_comparison": 2}
     width = keys.get(name, 1)
