@@ -5,9 +5,12 @@ from aularisk.sources.resources import RESOURCES, Resource, resource
 from aularisk.sources.multi import (
     FolderSource, JdbcSource, Source, discover_sources, jdbc_scan,
     multi_source_union)
+from aularisk.sources.extracts import EXTRACTS, ExtractSource
+from aularisk.sources.warehouse import LoadStatus, Warehouse
 
 __all__ = [
     "RAW_TABLES", "RawTables", "read_raw_table", "RESOURCES", "Resource",
     "resource", "FolderSource", "JdbcSource", "Source", "discover_sources",
-    "jdbc_scan", "multi_source_union",
+    "jdbc_scan", "multi_source_union", "EXTRACTS", "ExtractSource", "LoadStatus",
+    "Warehouse",
 ]
