@@ -52,6 +52,11 @@ def _write_all(wh: Warehouse, layer: str, tables, parallel: int) -> list[str]:
     def write(item):
         name, df = item
         parts = ("anio_academico",) if layer == "silver" and name in PARTITIONED_BY_YEAR else ()
+        # Sorting inside each task (no shuffle) clusters a student's rows,
+        # so Parquet statistics let student lookups skip row groups.
+        keys = [c for c in ("alumno_id", "anio_academico") if c in df.columns]
+        if keys:
+            df = df.sortWithinPartitions(*keys)
         wh.write_table(layer, name, df, parts)
         return name
 
