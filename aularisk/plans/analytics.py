@@ -244,7 +244,7 @@ def distinct_students_per_course_approx(fact_academic: DataFrame,
 
 # ------------------------------------------------------------ reference SQL
 # DuckDB statements of each analysis (see aularisk.plans.sqlref).  The two
-# sketch-based analyses have none: their contract is an error bound.
+# sketch-based analyses have none: their results are defined by error bounds.
 
 GRADE_TEXT_PROFILE_SQL = register("grade_text_profile", f"""
 SELECT nota, count(*) AS n_rows, {strict_sql("nota")} AS strict_value,
