@@ -36,3 +36,14 @@ def test_scans_read_only_needed_columns(spark, data_dir):
 def test_filters_reach_the_scan(spark, data_dir):
     plan = _plan(jobs.fact_course_enrollment(spark, f"{data_dir}/sf0.001"))
     assert "PushedFilters: [IsNotNull(fecha_inscripcion)" in plan
+
+
+def test_yearly_panel_aggregates_without_row_expansion(spark, data_dir):
+    plan = _plan(jobs.temporal_features(spark, f"{data_dir}/sf0.001"))
+    assert "Expand" not in plan
+    assert plan.count("Window") == 1
+
+
+def test_status_numbering_partitions_by_student_and_day(spark, data_dir):
+    plan = _plan(jobs.fact_student_status_history(spark, f"{data_dir}/sf0.001"))
+    assert "hashpartitioning(alumno_id" in plan and "__b" in plan
