@@ -73,16 +73,21 @@ def word_hashes(data: np.ndarray, ends: np.ndarray, fold: bool = False,
     return mix(np.add.reduceat(values, starts) * down[starts]), counts
 
 
-def window_hashes(words: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rolling hashes of every ``width`` consecutive words of each text, and the windows per text."""
-    windows = np.maximum(counts - width + 1, 0)
+def window_hashes(words: np.ndarray, counts: np.ndarray, width: int,
+                  short: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Rolling hashes of every ``width`` consecutive words of each text, and the windows per text.
+
+    With ``short``, a text of fewer words is one window.
+    """
+    windows = np.maximum(counts - width + 1, (counts > 0) & short)
     if not windows.any():
         return np.empty(0, _U), windows
     up, down = powers(len(words) + 1)
     sums = np.zeros(len(words) + 1, _U)
     np.cumsum(words * up[: len(words)], out=sums[1:])
     at = positions(windows) + np.repeat(np.cumsum(counts) - counts, windows)
-    return mix((sums[at + width] - sums[at]) * down[at]), windows
+    end = np.minimum(at + width, np.repeat(np.cumsum(counts), windows)) if short else at + width
+    return mix((sums[end] - sums[at]) * down[at]), windows
 
 
 def positions(counts: np.ndarray) -> np.ndarray:

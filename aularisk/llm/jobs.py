@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aularisk.llm.bpe import decode_documents, encode_documents
 from aularisk.llm.exact_dedup import exact_duplicates
 from aularisk.llm.license_scan import scan_licenses
+from aularisk.llm.ngram_join import similar_groups
 from aularisk.llm.packing import pack_documents
 from aularisk.llm.quality_rules import apply_quality_rules
 from aularisk.llm.sharding import regular_tree, shard_documents
@@ -25,6 +26,11 @@ def byte_bpe() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def similar_text_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return similar_groups(documents(spark, folder))
+
+
 def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words kept and removed per document when repeated 20-word passages go."""
     return remove_repeated_passages(documents(spark, folder)).select(
@@ -72,7 +78,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text measures and the verdict of line-first cleaning per document."""
-    return apply_quality_rules(documents(spark, folder)).drop("cleaned")
+    return apply_quality_rules(documents(spark, folder)).drop("cleaned", "carried")
 
 
 def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:

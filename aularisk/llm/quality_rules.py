@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -78,7 +79,8 @@ def repeated_window_words(ws: Column, width: int = 5) -> Column:
 
 
 def apply_quality_rules(docs: DataFrame, rules: LineRules = LineRules(), min_words: int = 10,
-                        max_repeat_pct: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                        max_repeat_pct: int = 20, id_col: str = "doc_id", text_col: str = "text",
+                        carry: Sequence[str] = ()) -> DataFrame:
     """Measures, verdict and cleaned text of every document.
 
     Texts that are null, empty or blank have no words and are rejected by
@@ -87,20 +89,22 @@ def apply_quality_rules(docs: DataFrame, rules: LineRules = LineRules(), min_wor
 
     ``cleaned`` holds the lines that pass, in order; ``kept`` is false for
     ``base_failed`` documents and for those whose failed lines hold over
-    ``rules.max_loss`` of all word characters.
+    ``rules.max_loss`` of all word characters.  ``carried`` is a struct of the
+    ``carry`` columns.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     read = docs.select(F.col(id_col), text.alias("__text"), words(text).alias("__words"),
-                       F.split(text, "\n").alias("__lines"))
+                       F.split(text, "\n").alias("__lines"),
+                       F.struct(F.lit(0).alias("_"), *carry).alias("carried"))
     measured = read.select(
-        id_col, "__lines", F.size("__words").cast("long").alias("n_words"),
+        id_col, "carried", F.size("__words").cast("long").alias("n_words"),
         F.length(without_blanks(F.col("__text"))).cast("long").alias("word_chars"),
         _count(F.col("__text"), r"[#*$%&|<>]").cast("long").alias("n_symbols"),
         F.filter("__lines", lambda x: x.rlike(r"[^ \t-\r]")).alias("__full"),
         repeated_window_words(F.col("__words")).alias("n_repeat_words"),
         F.filter("__lines", lambda x: ~line_fails(x, rules)).alias("__good"))
     cleaned = measured.select(
-        id_col, "n_words", "word_chars", "n_symbols",
+        id_col, "carried", "n_words", "word_chars", "n_symbols",
         (F.size("__full") - F.size(F.array_distinct("__full"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words", F.array_join("__good", "\n").alias("cleaned"),
         ((F.col("n_words") < min_words)

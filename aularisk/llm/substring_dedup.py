@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,7 @@ def _batch(rows: list[list]) -> pa.RecordBatch:
         _FIELDS)
 
 
-def _deal(part: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
+def deal(part: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
     """The rows of each part, in their order."""
     if not len(part):
         return
@@ -64,9 +64,6 @@ def repeated_windows(docs: DataFrame, width: int, parts: int) -> DataFrame:
     hash of the document id into ``parts``.
     """
 
-    def shift(h: np.ndarray) -> np.ndarray:
-        return (h >> np.uint64(64 - parts.bit_length() + 1)).astype(np.int64)
-
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
@@ -76,7 +73,7 @@ def repeated_windows(docs: DataFrame, width: int, parts: int) -> DataFrame:
                     continue
                 own, at = np.repeat(ids[a:b], n), positions(n)
                 first, later = _later(h, own, at)
-                rows = [_pack(p, *x) for p, *x in _deal(shift(h[first]), h[first], own[first], at[first])]
+                rows = [_pack(p, *x) for p, *x in deal(top_bits(h[first], parts), h[first], own[first], at[first])]
                 # Already settled; these pass through the exchange without a hash.
                 if len(later):
                     order = later[np.lexsort((at[later], own[later]))]
@@ -92,19 +89,24 @@ def repeated_windows(docs: DataFrame, width: int, parts: int) -> DataFrame:
         ids, at = np.concatenate((ids, i[later])), np.concatenate((at, p[later]))
         order = np.lexsort((at, ids))
         ids, at = ids[order], at[order]
-        rows = [_pack(q, np.empty(0, "<u8"), *x) for q, *x in _deal(document_part(ids, parts), ids, at)]
+        rows = [_pack(q, np.empty(0, "<u8"), *x) for q, *x in deal(document_part(ids, parts), ids, at)]
         return pa.Table.from_batches([_batch(rows)]) if rows else table.slice(0, 0)
 
     return docs.select("id", "text").mapInArrow(scan, _PACKED).groupBy("part").applyInArrow(settle, _PACKED)
 
 
+def top_bits(h: np.ndarray, parts: int) -> np.ndarray:
+    """The part of the hash range that each hash lies in; ``parts`` is a power of two."""
+    return (h >> np.uint64(65 - parts.bit_length())).astype(np.int64)
+
+
 def document_part(ids: np.ndarray, parts: int) -> np.ndarray:
     """The part of each document id; the same rule as the column ``part`` of the documents."""
     return ((ids ^ (ids >> 17)) & (parts - 1)).astype(np.int64)
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = 20, id_col: str = "doc_id",
-                             text_col: str = "text") -> DataFrame:
+                             text_col: str = "text", carry: Sequence[str] = ()) -> DataFrame:
     """Every document without the words that a repeated window covers.
 
     A window is ``width`` consecutive words.  It repeats when the same words
@@ -118,12 +120,13 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, id_col: str = "do
     empty result.
 
     Returns ``id_col``, ``n_words``, ``n_removed``, ``removed`` (intervals of
-    word positions, the end not included) and ``kept`` (the words left, joined
-    by single spaces).
+    word positions, the end not included), ``kept`` (the words left, joined
+    by single spaces) and ``carried``, a struct of the ``carry`` columns.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     sized = docs.select(F.col(id_col).isNull().alias("no_id"), F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST))
-                        .alias("id"), text.cast("binary").alias("text"))
+                        .alias("id"), text.cast("binary").alias("text"),
+                        F.struct(F.lit(0).alias("_"), *carry).alias("carried"))
     parts = parts_for(docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0)
     found = repeated_windows(sized, width, parts)
     part = F.col("id").bitwiseXOR(F.shiftright("id", 17)).bitwiseAND(F.lit(parts - 1)).cast("int")
@@ -132,7 +135,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, id_col: str = "do
         _, ids, at = _unpack(windows)
         order = np.lexsort((at, ids))
         ids, at = ids[order], at[order]
-        out: dict[str, list] = {c: [] for c in ("n_words", "n_removed", "removed", "kept")}
+        out: dict[str, list] = {c: [] for c in ("n_words", "n_removed", "removed", "kept", "carried")}
         own = texts["id"].to_numpy()
         ranges = zip(np.searchsorted(ids, own), np.searchsorted(ids, own, "right"), strict=True)
         for text, (a, b) in zip(texts["text"], ranges, strict=True):
@@ -152,10 +155,12 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, id_col: str = "do
         span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         return pa.table({"id": texts["id"], "no_id": texts["no_id"], "n_words": pa.array(out["n_words"], pa.int64()),
                          "n_removed": pa.array(out["n_removed"], pa.int64()),
-                         "removed": pa.array(out["removed"], span), "kept": pa.array(out["kept"], pa.string())})
+                         "removed": pa.array(out["removed"], span), "kept": pa.array(out["kept"], pa.string()),
+                         "carried": texts["carried"]})
 
     done = sized.withColumn("part", part).groupBy("part").cogroup(found.groupBy("part")).applyInArrow(
         cut, "id long, no_id boolean, n_words long, n_removed long, "
-             "removed array<struct<start: long, end: long>>, kept string")
+             "removed array<struct<start: long, end: long>>, kept string, "
+             f"carried {sized.schema['carried'].dataType.simpleString()}")
     return done.select(F.when(~F.col("no_id"), F.col("id")).cast(docs.schema[id_col].dataType).alias(id_col),
-                       "n_words", "n_removed", "removed", "kept")
+                       "n_words", "n_removed", "removed", "kept", "carried")
