@@ -32,14 +32,20 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str | None = None, app_name: str = "aularisk",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's settings."""
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with the library's settings.
+
+    ``checkpoint_dir`` is for sessions on one machine; a cluster names its
+    shared folder in ``spark.checkpoint.dir`` itself.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     for key, value in {**DEFAULT_TUNING, **REQUIRED_CONF}.items():
         builder = builder.config(key, value)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return configure(builder.getOrCreate())

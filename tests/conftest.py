@@ -17,8 +17,7 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", app_name="aularisk-tests", shuffle_partitions=8)
+    s = build_session("local[4]", app_name="aularisk-tests", shuffle_partitions=8,
+                      checkpoint_dir=tempfile.mkdtemp(prefix="aularisk-test-"))
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="aularisk-test-"))
     yield s
