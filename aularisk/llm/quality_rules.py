@@ -17,6 +17,8 @@ BOILERPLATE = (
     "skip to content", "subscribe to our newsletter", "terms of service", "terms of use",
 )
 
+SYMBOLS = r"[#*$%&|<>]"
+
 
 @dataclass(frozen=True)
 class LineRules:
@@ -39,18 +41,22 @@ def _count(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern))
 
 
-def line_fails(line: Column, rules: LineRules) -> Column:
-    """Whether one line breaks a punctuation, navigation or boilerplate rule."""
+def line_fails(line: Column, symbols: Column, rules: LineRules) -> Column:
+    """Whether one line breaks a punctuation, navigation or boilerplate rule.
+
+    ``symbols`` is the number of symbols in the whole text.  Each rule begins
+    with a cheap test, so that patterns run on few lines.
+    """
     n = _count(line, r"[^ \t-\r]+")
-    separators = _count(line, r"[|»•›]")
     emphasis = _count(line, r"(?:!!|\?\?|\.\.\.)(?=[ \t-\r]|$)")
-    symbols = _count(line, r"[#*$%&|<>{}=~^\\]")
-    boilerplate = line.rlike(r"(?i)\b(?:" + "|".join(BOILERPLATE) + r")\b")
-    return (n > 0) & (
-        (emphasis >= F.greatest(F.lit(1), n * rules.max_emphasis))
-        | ((separators >= rules.menu_separators) & (n - separators < separators * rules.words_per_separator))
-        | (symbols > F.length(line) * rules.max_symbols)
-        | ((n <= rules.boilerplate_words) & boilerplate))
+    separators = F.length(line) - F.length(F.replace(line, F.lit("|"), F.lit("")))
+    marked = line.contains("!!") | line.contains("??") | line.contains("...")
+    short = F.length(line) <= 12 * rules.boilerplate_words
+    return (marked & (emphasis >= F.greatest(F.lit(1), n * rules.max_emphasis))) \
+        | ((separators >= rules.menu_separators) & (n - separators < separators * rules.words_per_separator)) \
+        | ((symbols > F.length(line) * rules.max_symbols) & (F.length(line) > 0)
+           & (_count(line, SYMBOLS) > F.length(line) * rules.max_symbols)) \
+        | (short & line.rlike(r"(?i)\b(?:" + "|".join(BOILERPLATE) + r")\b") & (n <= rules.boilerplate_words))
 
 
 def repeated_window_words(ws: Column, width: int = 5) -> Column:
@@ -94,15 +100,16 @@ def apply_quality_rules(docs: DataFrame, rules: LineRules = LineRules(), min_wor
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     read = docs.select(F.col(id_col), text.alias("__text"), words(text).alias("__words"),
-                       F.split(text, "\n").alias("__lines"),
+                       _count(text, SYMBOLS).cast("long").alias("n_symbols"), F.split(text, "\n").alias("__lines"),
                        F.struct(F.lit(0).alias("_"), *carry).alias("carried"))
     measured = read.select(
-        id_col, "carried", F.size("__words").cast("long").alias("n_words"),
+        id_col, "carried", F.size("__words").cast("long").alias("n_words"), "n_symbols",
         F.length(without_blanks(F.col("__text"))).cast("long").alias("word_chars"),
-        _count(F.col("__text"), r"[#*$%&|<>]").cast("long").alias("n_symbols"),
         F.filter("__lines", lambda x: x.rlike(r"[^ \t-\r]")).alias("__full"),
         repeated_window_words(F.col("__words")).alias("n_repeat_words"),
-        F.filter("__lines", lambda x: ~line_fails(x, rules)).alias("__good"))
+        F.filter("__lines", lambda x: ~line_fails(x, F.col("n_symbols"), rules)).alias("__good"))
+    # Filters on the result stop at a generator; further down they would repeat the measures for every word.
+    measured = measured.select(F.inline(F.array(F.struct(*measured.columns))))
     cleaned = measured.select(
         id_col, "carried", "n_words", "word_chars", "n_symbols",
         (F.size("__full") - F.size(F.array_distinct("__full"))).cast("long").alias("n_dup_lines"),

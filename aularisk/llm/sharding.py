@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aularisk.llm.tables import stored
+
 
 @dataclass(frozen=True)
 class Shard:
@@ -30,16 +32,6 @@ def regular_tree(shards: int, per_rack: int = 4, racks: int = 2) -> list[Shard]:
             else Shard(i, f"single{i}", f"single{i}") for i in range(shards)]
 
 
-def _draw(key: Column, children: dict[str, float]) -> Column:
-    """The child with the smallest exponential draw; the chance is its weight's share."""
-    draws = []
-    for name, weight in sorted(children.items()):
-        bits = F.shiftrightunsigned(F.xxhash64(key, F.lit(name)), 11)
-        uniform = (bits.cast("double") + F.lit(0.5)) / F.lit(float(1 << 53))
-        draws.append(F.struct((-F.log(uniform) / F.lit(weight)).alias("draw"), F.lit(name).alias("name")))
-    return draws[0]["name"] if len(draws) == 1 else F.least(*draws)["name"]
-
-
 def place(df: DataFrame, key: str, tree: list[Shard], out: str) -> DataFrame:
     """``df`` with the shard number of ``key``: a draw among regions, then racks, then shards.
 
@@ -57,12 +49,19 @@ def place(df: DataFrame, key: str, tree: list[Shard], out: str) -> DataFrame:
     if not nodes:
         raise ValueError("the tree needs a shard with a positive weight")
     text = F.coalesce(F.col(key).cast("string"), F.lit("\0null"))
-    df = df.withColumn("__node", F.lit(""))
-    for depth in range(3):
-        level = {p: c for p, c in nodes.items() if (p.count("/") + bool(p)) == depth}
-        draws = [F.when(F.col("__node") == parent, _draw(text, children)) for parent, children in level.items()]
-        df = df.withColumn("__node", F.coalesce(*draws))
-    return df.withColumn(out, F.substring_index("__node", "/", -1).cast("int")).drop("__node")
+    below = F.create_map(*[x for parent, children in nodes.items() for x in (F.lit(parent), F.array(
+        *[F.struct(F.lit(name).alias("name"), F.lit(weight).alias("weight")) for name, weight in children.items()]))])
+
+    def draw(child: Column) -> Column:
+        """Exponential with the child's weight as its rate: the smallest wins as often as its share."""
+        bits = F.shiftrightunsigned(F.xxhash64(text, child["name"]), 11)
+        uniform = (bits.cast("double") + F.lit(0.5)) / F.lit(float(1 << 53))
+        return F.struct((-F.log(uniform) / child["weight"]).alias("draw"), child["name"].alias("name"))
+
+    node = F.lit("")
+    for _ in ("region", "rack", "shard"):
+        node = F.array_min(F.transform(F.element_at(below, node), draw))["name"]
+    return df.withColumn(out, F.substring_index(node, "/", -1).cast("int"))
 
 
 def number_within(df: DataFrame, key: str, order: list[str], out: str, parts: int = 64) -> DataFrame:
@@ -95,4 +94,5 @@ def shard_documents(docs: DataFrame, tree: list[Shard], grown: list[Shard] | Non
         id_col, tree, "shard")
     placed = place(placed, id_col, grown, "grown_shard") if grown \
         else placed.withColumn("grown_shard", F.lit(None).cast("int"))
+    placed = stored(placed, "placed-documents")  # read twice: to count and to number
     return number_within(placed, "shard", [id_col, "size", "text_crc32"], "slot", parts)

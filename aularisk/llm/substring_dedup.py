@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from aularisk.llm.hashing import parts_for, pieces, positions, window_hashes, word_hashes
 
@@ -135,7 +136,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, id_col: str = "do
         _, ids, at = _unpack(windows)
         order = np.lexsort((at, ids))
         ids, at = ids[order], at[order]
-        out: dict[str, list] = {c: [] for c in ("n_words", "n_removed", "removed", "kept", "carried")}
+        out: dict[str, list] = {c: [] for c in ("n_words", "n_removed", "removed", "kept")}
         own = texts["id"].to_numpy()
         ranges = zip(np.searchsorted(ids, own), np.searchsorted(ids, own, "right"), strict=True)
         for text, (a, b) in zip(texts["text"], ranges, strict=True):
@@ -159,8 +160,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, id_col: str = "do
                          "carried": texts["carried"]})
 
     done = sized.withColumn("part", part).groupBy("part").cogroup(found.groupBy("part")).applyInArrow(
-        cut, "id long, no_id boolean, n_words long, n_removed long, "
-             "removed array<struct<start: long, end: long>>, kept string, "
-             f"carried {sized.schema['carried'].dataType.simpleString()}")
+        cut, StructType([sized.schema["id"], sized.schema["no_id"]]).add("n_words", "long").add("n_removed", "long")
+        .add("removed", ArrayType(StructType().add("start", "long").add("end", "long"))).add("kept", "string").add(sized.schema["carried"]))
     return done.select(F.when(~F.col("no_id"), F.col("id")).cast(docs.schema[id_col].dataType).alias(id_col),
                        "n_words", "n_removed", "removed", "kept", "carried")

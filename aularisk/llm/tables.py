@@ -31,9 +31,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def words(text: Column) -> Column:
     """The words of a text: runs of characters that aren't ASCII blanks."""
-    inner = F.btrim(F.coalesce(text, F.lit("")), F.lit(BLANKS))
-    return F.when(inner == "", F.array().cast("array<string>")) \
-        .otherwise(F.split(inner, r"[ \t-\r]+"))
+    plain = F.coalesce(text, F.lit(""))
+    for blank in BLANKS[1:]:
+        plain = F.replace(plain, F.lit(blank), F.lit(" "))
+    # Splitting at one plain character is much faster than at a pattern.
+    return F.array_remove(F.split(plain, " "), "")
 
 
 def without_blanks(text: Column) -> Column:
