@@ -23,8 +23,9 @@ ENTRY_DROPOUT_WINDOW = 1
 # Quartiles and the sketch accuracy (rank error 1/accuracy of n).
 QUARTILES = (0.25, 0.5, 0.75)
 QUANTILE_ACCURACY = 10000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Entries of the distinct-count sketch as a power of two: counts up to it are
+# exact, larger ones have a relative standard error of under 1%.
+DISTINCT_LOG_ENTRIES = 14
 
 
 def grade_text_profile(historia: DataFrame) -> DataFrame:
@@ -235,11 +236,11 @@ def course_grade_quantiles_approx(fact_academic: DataFrame,
 
 
 def distinct_students_per_course_approx(fact_academic: DataFrame,
-                                        rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per course and year: a HyperLogLog++ count of distinct students."""
+                                        log_entries: int = DISTINCT_LOG_ENTRIES) -> DataFrame:
+    """Per course and year: a theta-sketch count of distinct students, exact for small groups."""
     f = fact_academic.where(F.col("anio_academico").isNotNull())
     return (f.groupBy("elemento_id", F.col("anio_academico").cast("int").alias("anio_academico"))
-            .agg(F.approx_count_distinct("alumno_id", rsd).alias("estudiantes_aprox")))
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("alumno_id", log_entries)).alias("estudiantes_aprox")))
 
 
 # ------------------------------------------------------------ reference SQL

@@ -70,14 +70,17 @@ def apply_type_hints(df: DataFrame, hints: dict[str, str]) -> DataFrame:
 
 
 def align_cursor_type(df: DataFrame, col: str, kind: str) -> DataFrame:
-    """Give a cursor column the resource's type: a timestamp becomes its
-    date, a date becomes midnight; NULL stays NULL."""
+    """Give a cursor column a type that keeps all its detail.
+
+    A date becomes midnight where marks are timestamps, and text becomes the
+    resource's type.  A timestamp stays one even where marks are dates: cut to
+    its day, later rows of the mark's day would never load.  NULL stays NULL.
+    """
     target = "timestamp" if kind == "timestamp" else "date"
     current = dict(df.dtypes).get(col)
-    if current is None or current == target:
+    if current is None or current == target or current.startswith("timestamp"):
         return df
-    converted = F.to_date(F.col(col)) if target == "date" else F.col(col).cast("timestamp")
-    return df.withColumn(col, converted)
+    return df.withColumn(col, F.col(col).cast(target))
 
 
 @dataclass(frozen=True)
@@ -114,16 +117,14 @@ class Resource:
         return apply_type_hints(df, dict(self.hints)) if self.hints else df
 
     def start_mark(self, backfill: str | None = None):
-        """The mark of a first load: a valid ISO date given, else 1900-01-01."""
-        start = DEFAULT_START
+        """The mark of a first load: the valid ISO date or time given, else 1900-01-01."""
+        start = dt.datetime.combine(DEFAULT_START, dt.time())
         if backfill:
             try:
-                start = dt.date.fromisoformat(str(backfill)[:10])
+                start = dt.datetime.fromisoformat(str(backfill))
             except ValueError:
-                start = DEFAULT_START
-        if self.cursor_kind == "timestamp":
-            return dt.datetime.combine(start, dt.time())
-        return start
+                pass
+        return start if self.cursor_kind == "timestamp" else start.date()
 
     def after_mark(self, df: DataFrame, mark) -> DataFrame:
         """Rows whose cursor is non-NULL and strictly after ``mark``.
@@ -132,7 +133,7 @@ class Resource:
         Parquet or JDBC scan.
         """
         c = F.col(self.cursor)
-        lit = F.lit(mark).cast("timestamp" if self.cursor_kind == "timestamp" else "date")
+        lit = F.lit(mark).cast("timestamp" if isinstance(mark, dt.datetime) else "date")
         return df.where(c.isNotNull() & (c > lit))
 
     def with_key(self, df: DataFrame) -> DataFrame:

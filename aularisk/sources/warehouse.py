@@ -23,6 +23,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,8 +67,9 @@ def _run_id() -> str:
 
 
 def _token(mark) -> str:
+    """A folder name for a source or mark; different texts get different names."""
     text = mark.isoformat() if hasattr(mark, "isoformat") else str(mark)
-    return "".join(ch if ch.isalnum() else "-" for ch in text)
+    return "".join(ch if ch.isascii() and ch.isalnum() else f"-{ord(ch):x}-" for ch in text)
 
 
 @dataclass
@@ -89,6 +91,8 @@ class Warehouse:
         self.spark = configure(spark)
         self.root = root.rstrip("/")
         self._commits_cache: list | None = None
+        # Loads run in threads: no reader may put back a list older than a commit.
+        self._lock = Lock()
 
     @classmethod
     def create(cls, spark: SparkSession, prefix: str = "warehouse") -> "Warehouse":
@@ -102,18 +106,16 @@ class Warehouse:
 
     def _commits(self) -> list:
         # The commit log: a few rows per load, never data rows.
-        cache = self._commits_cache
-        if cache is None:
-            try:
-                cache = self.spark.read.schema(COMMIT_SCHEMA) \
-                    .parquet(f"{self.state_path}/*").collect()
-            except Exception as exc:  # no commit stored yet
-                if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                    cache = []
-                else:
-                    raise
-            self._commits_cache = cache
-        return cache
+        with self._lock:
+            if self._commits_cache is None:
+                try:
+                    self._commits_cache = self.spark.read.schema(COMMIT_SCHEMA) \
+                        .parquet(f"{self.state_path}/*").collect()
+                except Exception as exc:  # no commit stored yet
+                    if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                        raise
+                    self._commits_cache = []
+            return self._commits_cache
 
     def commit_log(self) -> DataFrame:
         """Every committed write, as a DataFrame."""
@@ -130,7 +132,8 @@ class Warehouse:
         # folder, and a commit appears only when its write completes.
         (self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1)
          .write.parquet(f"{self.state_path}/commit-{_run_id()}"))
-        self._commits_cache = None
+        with self._lock:
+            self._commits_cache = None
 
     def mark(self, resource: Resource, source: str):
         """The stored mark of a resource for one source, or None."""
@@ -138,9 +141,12 @@ class Warehouse:
                 and c.source_db == source]
         if not rows:
             return None
-        key = "mark_ts" if resource.cursor_kind == "timestamp" else "mark_date"
-        values = [getattr(c, key) for c in rows if getattr(c, key) is not None]
-        return max(values) if values else None
+        # A source whose cursor is a timestamp has that as its mark, whatever the others have.
+        for key in ("mark_ts", "mark_date"):
+            values = [getattr(c, key) for c in rows if getattr(c, key) is not None]
+            if values:
+                return max(values)
+        return None
 
     def marks(self) -> DataFrame:
         """Per (resource, source): the high-water mark of incremental loads."""
@@ -149,36 +155,52 @@ class Warehouse:
                 .agg(F.max("mark_date").alias("mark_date"), F.max("mark_ts").alias("mark_ts")))
 
     # ------------------------------------------------------------- reads
-    def _paths(self, layer: str, name: str) -> tuple[list[str], str | None]:
+    def _current(self, layer: str, name: str) -> list:
+        """The commits that make up a table: all of an appended one, and of a
+        replaced one each source's latest, so that a source that failed to
+        load keeps its last good rows."""
         rows = [c for c in self._commits() if c.layer == layer and c.resource == name]
-        if not rows:
-            return [], None
-        if rows[0].mode == "append":
-            paths = sorted({c.path for c in rows})
-            return paths, rows[-1].columns
-        latest = max(c.run_id for c in rows)
-        cur = [c for c in rows if c.run_id == latest]
-        return sorted({c.path for c in cur}), cur[-1].columns
+        latest: dict = {}
+        for c in rows:
+            latest[c.source_db] = max(latest.get(c.source_db, ""), c.run_id)
+        return [c for c in rows if c.mode == "append" or c.run_id == latest[c.source_db]]
 
     def exists(self, layer: str, name: str, exclude_path: str | None = None) -> bool:
-        return any(p != exclude_path for p in self._paths(layer, name)[0])
+        return any(c.path != exclude_path for c in self._current(layer, name))
 
     def read(self, name: str, layer: str = "raw", run_id: str | None = None,
              exclude_path: str | None = None) -> DataFrame:
         """A stored table: every committed batch (append) or the latest run
-        (replace and rebuilt layers); ``run_id`` limits it to one run and
-        ``exclude_path`` leaves one batch folder out."""
-        if run_id is not None:
-            rows = [c for c in self._commits() if c.layer == layer and c.resource == name
-                    and c.run_id == run_id]
-            paths, columns = sorted({c.path for c in rows}), (rows[-1].columns if rows else None)
-        else:
-            paths, columns = self._paths(layer, name)
-        paths = [p for p in paths if p != exclude_path]
-        if not paths:
+        of each source (replace and rebuilt layers); ``run_id`` limits it to
+        one run and ``exclude_path`` leaves one batch folder out.
+
+        Sources may have stored different columns.  The table has all of them,
+        in the order of the source with most; NULL fills what a source lacks,
+        and differing types follow that source.
+        """
+        rows = self._current(layer, name) if run_id is None else [
+            c for c in self._commits() if c.layer == layer and c.resource == name and c.run_id == run_id]
+        alike: dict[tuple, set[str]] = {}
+        for c in rows:
+            if c.path != exclude_path:
+                alike.setdefault((c.source_db or "", c.columns or ""), set()).add(c.path)
+        if not alike:
             raise KeyError(f"{layer} table {name} has no committed data")
-        df = self.spark.read.parquet(*paths)
-        return df.select(*columns.split(",")) if columns else df
+        widest_first = sorted(alike, key=lambda k: (-len(k[1].split(",")), k))
+        df = None
+        for key in widest_first:
+            part = self.spark.read.parquet(*sorted(alike[key]))
+            part = part.select(*key[1].split(",")) if key[1] else part
+            if df is not None:
+                types = dict(df.dtypes)
+                part = part.select(*[F.col(c).cast(types[c]).alias(c) if types.get(c, t) != t else F.col(c)
+                                     for c, t in part.dtypes])
+            df = part if df is None else df.unionByName(part, allowMissingColumns=True)
+        cursor = RESOURCES[name] if layer == "raw" and name in RESOURCES else None
+        if cursor is not None and cursor.cursor_kind == "date" and cursor.cursor in df.columns:
+            # Stored as detailed as the source has it, for later marks; read as the table promises.
+            df = df.withColumn(cursor.cursor, F.to_date(cursor.cursor))
+        return df
 
     # ------------------------------------------------------------- loads
     def _extract(self, r: Resource, src: Source, table: str, mark) -> DataFrame:
@@ -205,7 +227,7 @@ class Warehouse:
         are other sources' batches; batches without a mark (stream writes)
         are kept.
         """
-        key = "mark_ts" if r.cursor_kind == "timestamp" else "mark_date"
+        key = "mark_ts" if isinstance(mark, dt.datetime) else "mark_date"
         paths = set()
         for c in self._commits():
             if c.layer != "raw" or c.resource != r.name:
@@ -247,7 +269,7 @@ class Warehouse:
                     done = (label, table)
                     break
                 except Exception as exc:
-                    error = f"{type(exc).__name__}: {str(exc)[:300]}"
+                    error = f"{type(exc).__name__}: {exc}"
             if done is None:
                 statuses.append(LoadStatus(r.name, src.name, "failed", None, 0, None, None, error))
                 continue
@@ -273,14 +295,18 @@ class Warehouse:
         if r.mode != "append":
             return batch.count(), None, None
         agg = batch.agg(F.count(F.lit(1)).alias("n"), F.max(r.cursor).alias("m")).first()
-        mark = agg.m if agg.m is not None and agg.m > start else start
-        if r.cursor_kind == "timestamp":
-            return agg.n, None, mark
-        return agg.n, mark, None
+        # Every row is after ``start``, so the largest cursor never moves the mark back.
+        mark = agg.m if agg.m is not None else start
+        if not isinstance(mark, dt.datetime):
+            return agg.n, mark, None
+        return agg.n, mark.date() if r.cursor_kind == "date" else None, mark
 
     def appended(self, resource: str, run_id: str) -> DataFrame:
-        """The rows a load run appended (or, for a replaced table, wrote)."""
-        return self.read(resource, "raw", run_id=run_id)
+        """The rows a load run appended (or, for a replaced table, wrote); an
+        empty table when the run had nothing new."""
+        if any(c.run_id == run_id and c.resource == resource and c.layer == "raw" for c in self._commits()):
+            return self.read(resource, "raw", run_id=run_id)
+        return self.read(resource, "raw").where(F.lit(False))
 
     def load_all(self, sources_for: Callable[[Resource], Sequence[Source]],
                  names: Sequence[str] | None = None, backfill: str | None = None,

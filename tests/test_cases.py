@@ -158,7 +158,7 @@ def test_cohort_pass_rate_weighting(spark, schema_dir):
     assert cell.promedio_notas_cohorte == 5.0
 
 
-def test_two_dropouts_in_a_year_repeat_panel_rows(spark, schema_dir):
+def test_two_dropouts_in_a_year_count_once(spark, schema_dir):
     raw = FakeRaw(spark, schema_dir, students=[student(1)],
                   historia_academica=[evaluation(1, 2020, "P", "8", renglon=i)
                                       for i in range(3)],
@@ -167,7 +167,7 @@ def test_two_dropouts_in_a_year_repeat_panel_rows(spark, schema_dir):
     _, _, gold = layers(raw)
     got = rows(gold["temporal_features"].orderBy("time_step"), "time_step",
                "materias_aprobadas_acum")
-    assert got == [(1, 3), (2, 6)]
+    assert got == [(1, 3)]
 
 
 def test_next_year_label_skips_gaps(spark, schema_dir):

@@ -113,3 +113,11 @@ def test_training_sequence_metadata(spark, folder):
                                      F.sum("is_last_observation").alias("last"))
     assert per.where((F.col("n") != F.col("len")) | (F.col("len") != F.col("len_min"))
                      | (F.col("last") < 1)).count() == 0
+
+
+@pytest.mark.parametrize("name, key", [
+    ("static_features", ["alumno_id"]), ("temporal_features", ["alumno_id", "anio_academico"]),
+    ("training_dataset", ["alumno_id", "anio_academico"])])
+def test_feature_tables_have_one_row_per_key(spark, folder, name, key):
+    table = getattr(jobs, name)(spark, folder)
+    assert table.groupBy(*key).count().where("count > 1").count() == 0

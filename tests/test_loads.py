@@ -180,3 +180,41 @@ def test_later_survey_adds_a_second_stored_row(spark, data_dir, wh):
     sf = static_features(ds, dim_persona(raw1["personas"]), dim_ubicacion(students),
                          dim_census(stored))
     assert sf.count() == 2
+
+
+def test_similar_source_names_keep_their_own_rows(spark, data_dir, wh):
+    h = _history(spark, data_dir, [evaluation(1, 2020, "P", "8")])
+    wh.load("historia_academica", [FrameSource(n, {"historia_academica": h}) for n in ("db-a", "db_a")])
+    assert sorted(r.source_db for r in wh.read("historia_academica").collect()) == ["db-a", "db_a"]
+
+
+def test_a_failing_source_keeps_its_rows_of_a_replaced_table(spark, data_dir, wh):
+    e = FakeRaw(spark, f"{data_dir}/sf0.001", elementos=[dict(elemento=1)])["elementos"]
+    good = [FrameSource(n, {"elementos": e}) for n in ("a", "b")]
+    wh.load("elementos", good)
+    _, st = wh.load("elementos", [good[0], FrameSource("b", {})])
+    assert [s.status for s in st] == ["loaded", "failed"]
+    assert sorted(r.source_db for r in wh.read("elementos").collect()) == ["a", "b"]
+
+
+def test_a_source_with_fewer_columns_leaves_the_others_whole(spark, data_dir, wh):
+    h = _history(spark, data_dir, [evaluation(1, 2020, "P", "8")])
+    basic = h.drop("observaciones", "origen", "folio")
+    run, _ = wh.load("historia_academica", [FrameSource("full", {"historia_academica": h}),
+                                            FrameSource("less", {"historia_academica": basic})])
+    got = wh.appended("historia_academica", run)
+    assert {"observaciones", "origen", "folio"} <= set(got.columns)
+    assert got.count() == 2
+
+
+def test_later_rows_of_the_marks_day_load(spark, data_dir, wh):
+    def at(hour, row):
+        h = _history(spark, data_dir, [evaluation(1, 2020, "P", "8", renglon=row)])
+        return h.withColumn("fecha", F.to_timestamp(F.lit(f"2020-06-01 {hour}:00:00")))
+
+    wh.load("historia_academica", [FrameSource("s", {"historia_academica": at("09", 1)})])
+    both = at("09", 1).unionByName(at("18", 2))
+    run, _ = wh.load("historia_academica", [FrameSource("s", {"historia_academica": both})])
+    assert [r.renglon for r in wh.appended("historia_academica", run).collect()] == [2]
+    run, _ = wh.load("historia_academica", [FrameSource("s", {"historia_academica": both})])
+    assert wh.appended("historia_academica", run).count() == 0
