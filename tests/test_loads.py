@@ -179,7 +179,7 @@ def test_later_survey_adds_a_second_stored_row(spark, data_dir, wh):
     ds = dim_student(students, dim_facultad(students))
     sf = static_features(ds, dim_persona(raw1["personas"]), dim_ubicacion(students),
                          dim_census(stored))
-    assert sf.count() == 2
+    assert [r.fecha_censo for r in sf.collect()] == [dt.date(2022, 3, 1)]
 
 
 def test_similar_source_names_keep_their_own_rows(spark, data_dir, wh):
