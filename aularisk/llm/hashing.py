@@ -109,6 +109,6 @@ def pieces(column: pa.Array, size: int = PIECE) -> Iterator[tuple[int, int, np.n
         a = b
 
 
-def parts_for(size: int, each: int = 16 << 20) -> int:
+def parts_for(size: int, each: int = 8 << 20) -> int:
     """A power of two of parts, at least 64, with about ``each`` bytes of text per part."""
     return 1 << max(6, (max(size, 1) // each).bit_length())

@@ -68,12 +68,13 @@ def repeated_windows(docs: DataFrame, width: int, parts: int) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for a, b, data, ends in pieces(batch.column(1), 8 << 20):
+            for a, b, data, ends in pieces(batch.column(1)):
                 h, n = window_hashes(*word_hashes(data, ends), width)
                 if not len(h):
                     continue
                 own, at = np.repeat(ids[a:b], n), positions(n)
                 first, later = _later(h, own, at)
+                first.sort()  # in the order of the texts, ids and positions compress well
                 rows = [_pack(p, *x) for p, *x in deal(top_bits(h[first], parts), h[first], own[first], at[first])]
                 # Already settled; these pass through the exchange without a hash.
                 if len(later):
