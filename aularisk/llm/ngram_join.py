@@ -32,7 +32,7 @@ from aularisk.llm.tables import stored
 _U = np.uint64
 _PACKED = "part int, hashes binary, ids binary, counts binary"
 _TYPES = {"hashes": "<u8", "ids": "<i8", "counts": "<u4"}
-#: Stands for the count of a shingle that over a hundredth of all documents hold.
+#: Stands for the count of a shingle that about a fiftieth of all documents hold.
 _HOT = 0xFFFFFFFF
 
 
@@ -49,7 +49,7 @@ def _columns(table: pa.Table) -> list[np.ndarray]:
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """For runs of texts: first and last row, then text numbers and distinct shingles, sorted."""
-    for a, b, data, ends in pieces(column, 8 << 20):
+    for a, b, data, ends in pieces(column):
         h, n = window_hashes(*word_hashes(data, ends, fold=True), width, short=True)
         own = np.repeat(np.arange(b - a, dtype=np.uint16 if b - a < 65536 else np.int64), n)
         order = np.argsort(h)
@@ -63,7 +63,7 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, int, np.nd
 def _classes(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
     """Documents with their set's size and 128-bit hash; and the shingles that are very common.
 
-    A shingle that a hundredth of all documents hold is as common in some
+    A shingle that a fiftieth of all documents hold is as common in some
     task's texts, where it is noticed.  At most 200 times the mean set's size
     of them can exist, however large the corpus is.
     """
@@ -80,7 +80,7 @@ def _classes(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
                     sums.append((c[e] - c[e - n]).view(np.int64))
                 yield pa.RecordBatch.from_arrays([ids[a:b], *map(pa.array, (n, *sums))], ["id", "n", "key1", "key2"])
                 shared, count = np.unique(h, return_counts=True)
-                often = count >= max(8, (b - a) // 200)
+                often = count >= max(8, (b - a) // 100)
                 if often.any():
                     yield pa.RecordBatch.from_arrays(
                         [pa.nulls(int(often.sum()), pa.int64()), *map(pa.array, (
