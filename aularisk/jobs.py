@@ -348,7 +348,9 @@ def dropout_risk_classifier(spark: SparkSession, raw_dir: str) -> DataFrame:
     c = _ctx(spark, raw_dir)
     panel = analytics.dropout_label_panel(_spine(c), c.silver["fact_dropout"])
     feats, names = models.risk_features(panel, c.gold["mart_student_academic_summary"],
-                                        c.gold["mart_student_engagement"],
+                                        models.yearly_activity(c.silver["fact_attendance"],
+                                                               c.silver["fact_reinscription"],
+                                                               c.silver["fact_exam_inscription"]),
                                         c.silver["dim_student"],
                                         c.silver["fact_student_status_history"])
     return models.dropout_risk_classifier(feats, names)

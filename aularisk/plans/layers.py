@@ -30,12 +30,18 @@ class Layer(Mapping):
 
 
 def first_load_views(raw: RawTables, backfill: str | None = None) -> Layer:
-    """The raw layer exactly as a first full load would store it.
+    """The raw layer as a first full load would store it.
 
     Lets every silver and gold plan run straight from extracts, without a
-    stored warehouse; the result equals loading and then rebuilding.
+    stored warehouse; the result equals loading and then rebuilding.  Tables
+    hold only the columns that those plans read, so that removing repeated
+    rows doesn't read and shuffle the others.
     """
     def build(name):
         res = RESOURCES[name]
-        return lambda: res.first_load(raw[res.table], backfill)
+
+        def load() -> DataFrame:
+            df = raw[res.table]
+            return res.first_load(df.select([c for c in df.columns if not res.used or c in res.used]), backfill)
+        return load
     return Layer({name: build(name) for name in RESOURCES})

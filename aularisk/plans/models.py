@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aularisk.operators.flags import flag
+from aularisk.session import stored
 
 SEED = 42
 TRAIN_LAST_YEAR = 2021
@@ -29,7 +30,7 @@ ACADEMIC_FEATURES = (
     "materias_aprobadas_acum", "materias_reprobadas_acum", "promedio_historico",
     "tasa_aprobacion_historica", "variacion_promedio", "variacion_tasa_aprobacion")
 ENGAGEMENT_FEATURES = ("promedio_asistencia", "total_inasistencias",
-                       "reinscripciones_anio", "examenes_inscriptos", "engagement_score")
+                       "reinscripciones_anio", "examenes_inscriptos")
 
 
 def _filled(df: DataFrame, cols) -> tuple[DataFrame, list[str]]:
@@ -42,19 +43,35 @@ def _filled(df: DataFrame, cols) -> tuple[DataFrame, list[str]]:
     return df.select("*", *out), names
 
 
+def yearly_activity(attendance: DataFrame, reinscription: DataFrame, exams: DataFrame) -> DataFrame:
+    """Attendance, re-enrolments and exam sign-ups per student and year.
+
+    Each year is summed up from its own facts, so later ones never change it.
+    Re-enrolments dated after their year aren't counted.
+    """
+    year = F.col("anio_academico").cast("int").alias("anio_academico")
+    known = F.year("fecha_reinscripcion") <= F.col("anio_academico")
+    facts = attendance.select("alumno_id", year, "porc_asistencia", "total_inasistencias") \
+        .unionByName(reinscription.where(known).select("alumno_id", year, F.lit(1).alias("r")), True) \
+        .unionByName(exams.select("alumno_id", F.year("fecha_mesa_examen").alias("anio_academico"),
+                                  F.lit(1).alias("e")), True)
+    return facts.groupBy("alumno_id", "anio_academico").agg(
+        F.avg("porc_asistencia").alias("promedio_asistencia"),
+        F.sum("total_inasistencias").alias("total_inasistencias"),
+        F.count("r").alias("reinscripciones_anio"), F.count("e").alias("examenes_inscriptos"))
+
+
 def risk_features(label_panel: DataFrame, academic_summary: DataFrame,
-                  engagement: DataFrame, dim_student: DataFrame,
+                  activity: DataFrame, dim_student: DataFrame,
                   fact_status: DataFrame) -> tuple[DataFrame, list[str]]:
     """One feature row per (student, spine year), with the next-year label."""
-    eg = engagement.groupBy("alumno_id", "anio_academico").agg(
-        *[F.avg(c).alias(c) for c in ENGAGEMENT_FEATURES])
     entry = dim_student.groupBy("alumno_id").agg(F.min("anio_ingreso").alias("anio_ingreso"))
     status = (fact_status.groupBy("alumno_id",
                                   F.year("fecha_cambio").cast("int").alias("anio_academico"))
               .agg(F.count(F.lit(1)).alias("cambios_anio")))
     ap = academic_summary.select("alumno_id", "anio_academico", *ACADEMIC_FEATURES)
     j = (label_panel.join(ap, ["alumno_id", "anio_academico"], "left")
-         .join(eg, ["alumno_id", "anio_academico"], "left")
+         .join(activity, ["alumno_id", "anio_academico"], "left")
          .join(entry, "alumno_id", "left")
          .join(status, ["alumno_id", "anio_academico"], "left"))
     w = Window.partitionBy("alumno_id").orderBy("anio_academico").rowsBetween(
@@ -82,8 +99,8 @@ def dropout_risk_classifier(features: DataFrame, names: list[str],
                             train_last_year: int = TRAIN_LAST_YEAR,
                             score_years: tuple[int, int] = SCORE_YEARS) -> DataFrame:
     """Train on past student-years, score later ones: P(dropout next year)."""
-    labelled = features.where(F.col("dropout_next_year").isNotNull()).withColumn(
-        "label", F.col("dropout_next_year").cast("double"))
+    labelled = stored(features.where(F.col("dropout_next_year").isNotNull()).withColumn(
+        "label", F.col("dropout_next_year").cast("double")), "risk-features")
     train = labelled.where(F.col("anio_academico") <= train_last_year)
     model = _gbt(names, "label").fit(train)
     lo, hi = score_years
@@ -101,7 +118,7 @@ SEQUENCE_FEATURES = (
     "creditos_acum", "promedio_historico", "tasa_aprobacion_historica",
     "promedio_notas_anterior", "tasa_aprobacion_anterior", "tuvo_reinscripcion_anterior",
     "variacion_promedio", "variacion_tasa_aprobacion", "variacion_materias", "dropout_flag",
-    "post_pandemia", "edad_al_anio", "trabajo_hora_sem")
+    "post_pandemia", "edad_al_anio")
 
 
 def dropout_sequence_forecaster(training: DataFrame, horizons=HORIZONS,
@@ -128,7 +145,7 @@ def dropout_sequence_forecaster(training: DataFrame, horizons=HORIZONS,
     stacked = stacked.select("*", F.when(enough, label).cast("double").alias("label"))
     data, names = _filled(stacked, [c for c in SEQUENCE_FEATURES])
     names = names + ["horizonte_d"]
-    data = data.withColumn("horizonte_d", F.col("horizonte").cast("double"))
+    data = stored(data.withColumn("horizonte_d", F.col("horizonte").cast("double")), "forecast-features")
     train = data.where(F.col("label").isNotNull() & (F.col("anio_academico") <= train_last_year))
     model = _gbt(names, "label").fit(train)
     origin = data.where(F.col("time_step") == F.col("_last"))

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aularisk.functions.fingerprint import fingerprint
+from aularisk.functions.fingerprint import HISTORY_FINGERPRINT_FIELDS, fingerprint
 from aularisk.functions.grades import strict_number
 from aularisk.operators.filters import in_or_null
 from aularisk.operators.windows import dedup_on_key, latest_per_key
@@ -63,6 +63,15 @@ HISTORY_TYPE_HINTS = {
 }
 
 
+#: History columns that later layers read, besides those of the fingerprint.
+#: In the table they stand before the others, so leaving the others out doesn't
+#: change which of the rows with one fingerprint is the smallest.
+HISTORY_USED = (
+    *HISTORY_FINGERPRINT_FIELDS, "nota_descripcion", "resultado_descripcion", "tipo", "origen",
+    "periodo_lectivo", "plan_version", "anio_academico", "creditos", "pct_asistencia", "source_db",
+)
+
+
 def apply_type_hints(df: DataFrame, hints: dict[str, str]) -> DataFrame:
     """Cast the hinted columns a frame has; others keep their types."""
     cols = [F.col(c).cast(hints[c]).alias(c) if c in hints else F.col(c) for c in df.columns]
@@ -96,6 +105,7 @@ class Resource:
     key:         fingerprint column that stored rows must not repeat
     fallback:    extract table to read when ``table`` fails for a source
     optional:    a failing source is reported and skipped
+    used:        the columns that later layers read, where they are fewer than the table's
     """
 
     name: str
@@ -108,6 +118,7 @@ class Resource:
     fallback: str | None = None
     optional: bool = False
     hints: tuple = ()
+    used: tuple[str, ...] = ()
 
     def prepare(self, df: DataFrame) -> DataFrame:
         """Shape one source's extract and align its cursor's type."""
@@ -163,7 +174,7 @@ RESOURCES: dict[str, Resource] = {r.name: r for r in (
     Resource("historia_academica", "historia_academica", "append",
              cursor="fecha", cursor_kind="date", key="dwh_pk",
              fallback="historia_academica_basica", optional=True,
-             hints=tuple(HISTORY_TYPE_HINTS.items())),
+             hints=tuple(HISTORY_TYPE_HINTS.items()), used=HISTORY_USED),
     Resource("academic", "academic", "append", shape=_academic,
              cursor="fecha_nota", cursor_kind="date"),
     Resource("census", "census", "append", shape=_census,

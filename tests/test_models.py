@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from aularisk import jobs
+from aularisk.plans.models import dropout_sequence_forecaster, yearly_activity
+from aularisk.session import stored
 
 
 def test_classifier_beats_chance_on_later_years(spark, data_dir):
@@ -32,3 +36,37 @@ def test_forecaster_gives_each_horizon_per_student(spark, data_dir):
                                      F.countDistinct("horizonte").alias("h"))
     assert per.where((F.col("n") != 3) | (F.col("h") != 3)).count() == 0
     assert f.where(~F.col("probabilidad").between(0, 1)).count() == 0
+
+
+def test_later_facts_leave_earlier_activity_unchanged(spark):
+    at = "alumno_id long, anio_academico int, porc_asistencia double, total_inasistencias int"
+    re = "alumno_id long, anio_academico int, fecha_reinscripcion timestamp"
+    ex = "alumno_id long, fecha_mesa_examen date"
+
+    def year(attendance, reinscriptions, exams):
+        facts = [spark.createDataFrame(rows, schema) for rows, schema in
+                 ((attendance, at), (reinscriptions, re), (exams, ex))]
+        return [tuple(r) for r in yearly_activity(*facts).where("anio_academico = 2020").collect()]
+
+    r, e = (1, 2020, dt.datetime(2020, 3, 1)), (1, dt.date(2020, 7, 1))
+    before = year([], [r], [e])
+    assert before == [(1, 2020, None, None, 1, 1)]
+    late = (1, 2020, dt.datetime(2021, 2, 1))
+    assert year([(1, 2023, 90.0, 2)], [r, late], [e, (1, dt.date(2023, 7, 1))]) == before
+
+
+def test_forecasts_beat_a_constant_on_held_out_years(spark, data_dir):
+    panel = stored(jobs.training_dataset(spark, f"{data_dir}/sf0.01"), "panel")
+    known = panel.where("anio_academico <= 2020")
+    forecast = dropout_sequence_forecaster(known, train_last_year=2020)
+    later = panel.where("anio_academico > 2020").select("alumno_id", "time_step", "dropout_flag")
+    last = known.groupBy("alumno_id").agg(F.max("time_step").alias("last"))
+    seen = forecast.join(last, "alumno_id").join(later, "alumno_id") \
+        .where("time_step - last <= horizonte").groupBy("alumno_id", "horizonte") \
+        .agg(F.first("probabilidad").alias("p"), F.max("dropout_flag").alias("y"), F.count("*").alias("n")) \
+        .where("n = horizonte").withColumn("label", F.col("y").cast("double"))
+    seen = seen.cache()
+    for h in (1, 2, 3):
+        auc = BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="label").evaluate(
+            seen.where(F.col("horizonte") == h))
+        assert auc > 0.55, (h, auc)  # a constant forecast has 0.5

@@ -33,6 +33,14 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     assert "catedra_nombre" not in plan and "periodo_lectivo" not in plan
 
 
+@pytest.mark.parametrize("name", ["fact_academic_performance", "mart_cohort_analysis", "training_dataset",
+                                  "student_year_spine", "course_year_outcomes"])
+def test_history_is_read_without_unused_columns(spark, data_dir, name):
+    plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    for unused in ("observaciones", "nro_resolucion", "fecha_vigencia"):
+        assert unused not in plan
+
+
 def test_filters_reach_the_scan(spark, data_dir):
     plan = _plan(jobs.fact_course_enrollment(spark, f"{data_dir}/sf0.001"))
     assert "PushedFilters: [IsNotNull(fecha_inscripcion)" in plan
