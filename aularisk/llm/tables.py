@@ -1,4 +1,4 @@
-"""Reading the corpus and cutting long plans with written tables."""
+"""Reading the corpus, and its words."""
 
 from __future__ import annotations
 
@@ -7,8 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aularisk.session import new_folder
-
 #: The ASCII blanks that separate words: space and \x09 to \x0D.
 BLANKS = " \t\n\x0b\x0c\r"
 
@@ -18,17 +16,6 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it back.
-
-    Later steps then start from files every executor can reach, so a lost
-    executor costs a reread and not the whole lineage.
-    """
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def words(text: Column) -> Column:
     """The words of a text: runs of characters that aren't ASCII blanks."""
     plain = F.coalesce(text, F.lit(""))
