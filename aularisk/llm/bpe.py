@@ -68,6 +68,12 @@ class FragmentEncoder:
         self.tokenizer.no_padding()
         tokens, self.added = vocabulary(path)
         self.cuts = certain_cuts(list(tokens.values())).ravel()
+        self.sizes = np.zeros(max(tokens) + 1, np.int64)
+        self.sizes[list(tokens)] = [len(t) for t in tokens.values()]
+        #: Last bytes after which a text may always be cut before a space.
+        self.before_space = frozenset(np.flatnonzero(self.cuts.reshape(256, 256)[:, 32]).tolist())
+        if any(" " in t for t in self.added):  # such a token could reach over the cut
+            self.before_space = frozenset()
         self.known: dict[bytes, bytes] = {}
 
     def _fragments(self, text: bytes) -> list[bytes]:
@@ -76,25 +82,42 @@ class FragmentEncoder:
         at = at.tolist()
         return [text[i:j] for i, j in zip([0, *at], [*at, len(text)], strict=True)]
 
+    def _learn(self, fragments: set[bytes]) -> None:
+        """Encode fragments that aren't known yet.
+
+        Those between which a text could be cut for certain are encoded in one
+        go, as one text, and told apart by the sizes of the tokens.
+        """
+        last = self.before_space
+        chain = [x for x in fragments if x[0] == 32 and x[-1] in last]
+        others = list(fragments.difference(chain))
+        joined, *coded = self.tokenizer.encode_batch_fast(
+            [b"".join(chain).decode(), *[x.decode() for x in others]], add_special_tokens=False)
+        self.known.update((x, np.array(e.ids, "<u4").tobytes()) for x, e in zip(others, coded, strict=True))
+        ids = np.array(joined.ids, "<u4")
+        cut = 4 * np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(x) for x in chain]))
+        ends, raw = (cut + 4).tolist(), ids.tobytes()
+        self.known.update((x, raw[a:b]) for x, a, b in zip(chain, [0, *ends], ends, strict=False))
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        cut = []
+        cut, whole = [], {}
+        added = [t.encode() for t in self.added]
         for text in texts:
-            if any(t.encode() in text for t in self.added):
+            if any(t in text for t in added):
                 # Added tokens are found in the whole text before anything else.
-                cut.append([text])
+                ids = self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
+                whole[len(cut)] = np.array(ids, "<u4").tobytes()
+                cut.append([])
             else:
                 cut.append(self._fragments(text) if text else [])
-        out, known = [], self.known
-        for fragments in cut:
-            if len(known) > CACHE:
-                known.clear()
-            new = list(set(fragments).difference(known))
-            if new:
-                coded = self.tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)
-                known.update((x, np.array(e.ids, "<u4").tobytes()) for x, e in zip(new, coded, strict=True))
-            out.append(b"".join(map(known.__getitem__, fragments)))
-        return out
+        if len(self.known) > CACHE:
+            self.known.clear()
+        new = set().union(*cut).difference(self.known)
+        if new:
+            self._learn(new)
+        known = self.known.__getitem__
+        return [whole[i] if i in whole else b"".join(map(known, fragments)) for i, fragments in enumerate(cut)]
 
 
 @lru_cache(2)
