@@ -12,7 +12,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 from aularisk.llm.hashing import parts_for, pieces, positions, window_hashes, word_hashes
 
-_LAST = np.iinfo(np.int64).max
+#: Added to the positions in texts without an id, whose keys come after all ids.
+_NO_ID = 1 << 31
 #: One row: what goes to a part of the hash range, or a part of the documents.
 _PACKED = "part int, hashes binary, ids binary, low binary, high binary"
 _FIELDS = ["part", "hashes", "ids", "low", "high"]
@@ -46,9 +47,15 @@ def deal(part: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
         yield int(p), *(c[rows] for c in columns)
 
 
+def _sorted(at: np.ndarray, ids: np.ndarray, *h: np.ndarray) -> np.ndarray:
+    """The order by hash, document and position; documents without an id come last."""
+    no_id = at >= _NO_ID
+    return np.lexsort((at, ids, no_id, *h) if no_id.any() else (at, ids, *h))
+
+
 def _later(h: np.ndarray, ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows that are the first of their hash, and those that start after such a first."""
-    order = np.lexsort((at, ids, h))
+    order = _sorted(at, ids, h)
     a, b, c = h[order], ids[order], at[order]
     new = np.concatenate(([True], a[1:] != a[:-1]))
     first = np.flatnonzero(new)[np.cumsum(new) - 1]
@@ -58,7 +65,8 @@ def _later(h: np.ndarray, ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray,
 def repeated_windows(docs: DataFrame, width: int, parts: int) -> DataFrame:
     """Where windows of ``width`` words start that also start earlier in the corpus.
 
-    ``docs`` has ``id`` (long, nulls last) and ``text`` (binary).  Each task
+    ``docs`` has ``id`` (long), ``no_id`` (whether that is only a stand-in, which
+    comes after all ids) and ``text`` (binary).  Each task
     rolls a 64-bit hash over its texts, settles the windows that repeat among
     them and sends on the earliest of each, so a passage that a third of all
     texts share costs one row per task.  Rows come back packed, dealt by the
@@ -68,11 +76,12 @@ def repeated_windows(docs: DataFrame, width: int, parts: int) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
+            offset = batch.column(2).to_numpy(zero_copy_only=False) * np.int64(_NO_ID)
             for a, b, data, ends in pieces(batch.column(1)):
                 h, n = window_hashes(*word_hashes(data, ends), width)
                 if not len(h):
                     continue
-                own, at = np.repeat(ids[a:b], n), positions(n)
+                own, at = np.repeat(ids[a:b], n), positions(n) + np.repeat(offset[a:b], n)
                 first, later = _later(h, own, at)
                 first.sort()  # in the order of the texts, ids and positions compress well
                 rows = [_pack(p, *x) for p, *x in deal(top_bits(h[first], parts), h[first], own[first], at[first])]
@@ -94,7 +103,7 @@ def repeated_windows(docs: DataFrame, width: int, parts: int) -> DataFrame:
         rows = [_pack(q, np.empty(0, "<u8"), *x) for q, *x in deal(document_part(ids, parts), ids, at)]
         return pa.Table.from_batches([_batch(rows)]) if rows else table.slice(0, 0)
 
-    return docs.select("id", "text").mapInArrow(scan, _PACKED).groupBy("part").applyInArrow(settle, _PACKED)
+    return docs.select("id", "text", "no_id").mapInArrow(scan, _PACKED).groupBy("part").applyInArrow(settle, _PACKED)
 
 
 def top_bits(h: np.ndarray, parts: int) -> np.ndarray:
@@ -116,8 +125,9 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, id_col: str = "do
     same one.  Windows are judged on the texts as given; overlapping ones merge
     into the longest intervals to remove.
 
-    ``id_col`` must be an integer.  Null ids come after all others.  Null,
-    empty and short texts lose nothing.  Repeated rows with the same id are one
+    ``id_col`` must be an integer.  Texts with a null id come after all others,
+    in the order of their hashes.  Null, empty and short texts lose nothing.
+    Repeated rows with the same id, or with no id and the same text, are one
     document, so they lose nothing to each other.  An empty table gives an
     empty result.
 
@@ -126,7 +136,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, id_col: str = "do
     by single spaces) and ``carried``, a struct of the ``carry`` columns.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    sized = docs.select(F.col(id_col).isNull().alias("no_id"), F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST))
+    sized = docs.select(F.col(id_col).isNull().alias("no_id"), F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text))
                         .alias("id"), text.cast("binary").alias("text"),
                         F.struct(F.lit(0).alias("_"), *carry).alias("carried"))
     parts = parts_for(docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0)
@@ -138,13 +148,14 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, id_col: str = "do
         order = np.lexsort((at, ids))
         ids, at = ids[order], at[order]
         out: dict[str, list] = {c: [] for c in ("n_words", "n_removed", "removed", "kept")}
-        own = texts["id"].to_numpy()
+        own, no_id = texts["id"].to_numpy(), texts["no_id"].to_pylist()
         ranges = zip(np.searchsorted(ids, own), np.searchsorted(ids, own, "right"), strict=True)
-        for text, (a, b) in zip(texts["text"], ranges, strict=True):
+        for text, none, (a, b) in zip(texts["text"], no_id, ranges, strict=True):
             words = text.as_py().split()
             spans, left, done = [], [], 0
-            if a < b:
-                p = at[a:b]
+            p = at[a:b]
+            p = p[(p >= _NO_ID) == none] % _NO_ID
+            if len(p):
                 new = np.concatenate(([True], p[1:] > p[:-1] + width))
                 last = np.concatenate((np.flatnonzero(new)[1:] - 1, [len(p) - 1]))
                 for s, e in zip(p[new].tolist(), (p[last] + width).tolist(), strict=True):
