@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -116,8 +117,29 @@ def document_part(ids: np.ndarray, parts: int) -> np.ndarray:
     return ((ids ^ (ids >> 17)) & (parts - 1)).astype(np.int64)
 
 
-def remove_repeated_passages(docs: DataFrame, width: int = 20, id_col: str = "doc_id",
-                             text_col: str = "text", carry: Sequence[str] = ()) -> DataFrame:
+def without_spans(text: bytes, spans: list[dict]) -> bytes:
+    """The text as it is, less the words of the spans.
+
+    Of the line breaks before and after a span, the longer run stays.
+    """
+    if not spans:
+        return text
+    words = [m.span() for m in re.finditer(rb"[^ \t\n\x0b\x0c\r]+", text)]
+    out, done = [], 0
+    for span in spans:
+        a, b = span["start"], span["end"]
+        before = text[words[a - 1][1] if a else 0: words[a][0]]
+        after = text[words[b - 1][1]: words[b][0] if b < len(words) else len(text)]
+        gap = max(after, before, key=lambda x: x.count(b"\n")) if a else b""
+        if b"\n" in after:  # what follows keeps its own indentation
+            gap = gap[: gap.rfind(b"\n") + 1] + after[after.rfind(b"\n") + 1:]
+        out += [text[done: words[a][0] - len(before)], gap]
+        done = words[b - 1][1] + len(after)
+    return b"".join(out) + text[done:]
+
+
+def remove_repeated_passages(docs: DataFrame, width: int = 20, id_col: str = "doc_id", text_col: str = "text",
+                             carry: Sequence[str] = (), keep_blanks: bool = False) -> DataFrame:
     """Every document without the words that a repeated window covers.
 
     A window is ``width`` consecutive words.  It repeats when the same words
@@ -133,7 +155,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, id_col: str = "do
 
     Returns ``id_col``, ``n_words``, ``n_removed``, ``removed`` (intervals of
     word positions, the end not included), ``kept`` (the words left, joined
-    by single spaces) and ``carried``, a struct of the ``carry`` columns.
+    by single spaces; with ``keep_blanks``, by the text's own blanks and line
+    breaks) and ``carried``, a struct of the ``carry`` columns.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     sized = docs.select(F.col(id_col).isNull().alias("no_id"), F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text))
@@ -163,7 +186,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, id_col: str = "do
                     left += words[done:s]
                     done = e
             left = left + words[done:] if spans else words
-            for c, x in zip(out, (len(words), len(words) - len(left), spans, b" ".join(left).decode()), strict=True):
+            kept = without_spans(text.as_py(), spans) if keep_blanks else b" ".join(left)
+            for c, x in zip(out, (len(words), len(words) - len(left), spans, kept.decode()), strict=True):
                 out[c].append(x)
         span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         return pa.table({"id": texts["id"], "no_id": texts["no_id"], "n_words": pa.array(out["n_words"], pa.int64()),

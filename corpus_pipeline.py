@@ -42,8 +42,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Passages of 20 words and more stay only where they stand first."""
-    cut = remove_repeated_passages(docs, carry=[c for c in docs.columns if c != "text"])
+    """Passages of 20 words and more stay only where they stand first; line breaks and indentation stay."""
+    cut = remove_repeated_passages(docs, carry=[c for c in docs.columns if c != "text"], keep_blanks=True)
     return _with_text(cut, "kept", docs)
 
 
