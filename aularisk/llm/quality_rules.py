@@ -41,21 +41,45 @@ def _count(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern))
 
 
-def line_fails(line: Column, symbols: Column, rules: LineRules) -> Column:
+#: A line under a table's head, such as ``|---|:-:|`` or ``--- | ---``.
+_RULER = r"[ \t]*+(?:\|[ \t]*+)?:?-++:?[ \t]*+(?:\|[ \t]*+(?::?-++:?[ \t]*+)?)++\r?"
+#: A table's head, ruler and rows. Nothing here backtracks, so long tables need no deep stack.
+_TABLE = rf"(?m)^[^\n|]*+\|[^\n]*+\n{_RULER}(?:\n[^\n|]*+\|[^\n]*+)*+$"
+
+
+def table_lines(text: Column) -> Column:
+    """The lines of a text's tables that have a ruler under their head."""
+    tables = F.regexp_extract_all(text, F.lit(_TABLE), F.lit(0))
+    return F.when(text.contains("|") & text.contains("-"), F.split(F.array_join(tables, "\n"), "\n")) \
+        .otherwise(F.array().cast("array<string>"))
+
+
+def _without_borders(line: Column, tables: Column) -> Column:
+    """The line without the bars that are a table's borders or the operator ``||``."""
+    row = line.rlike(r"^\s*\|.*\|\s*$") | F.array_contains(tables, line)
+    return F.when(~line.contains("|"), line).when(row, F.replace(line, F.lit("|"), F.lit(""))) \
+        .otherwise(F.replace(line, F.lit("||"), F.lit("")))
+
+
+def line_fails(line: Column, symbols: Column, tables: Column, rules: LineRules) -> Column:
     """Whether one line breaks a punctuation, navigation or boilerplate rule.
 
-    ``symbols`` is the number of symbols in the whole text.  Each rule begins
-    with a cheap test, so that patterns run on few lines.
+    ``symbols`` is the number of symbols in the whole text, ``tables`` has the
+    lines of its tables.  Bars between a table's cells and in ``||`` are neither
+    separators of a menu nor symbols.  Each rule begins with a cheap test, so
+    that patterns run on few lines.
     """
     n = _count(line, r"[^ \t-\r]+")
     emphasis = _count(line, r"(?:!!|\?\?|\.\.\.)(?=[ \t-\r]|$)")
-    separators = F.length(line) - F.length(F.replace(line, F.lit("|"), F.lit("")))
+    bars = F.length(line) - F.length(F.replace(line, F.lit("|"), F.lit("")))
+    bare = _without_borders(line, tables)
+    separators = F.length(bare) - F.length(F.replace(bare, F.lit("|"), F.lit("")))
     marked = line.contains("!!") | line.contains("??") | line.contains("...")
     short = F.length(line) <= 12 * rules.boilerplate_words
     return (marked & (emphasis >= F.greatest(F.lit(1), n * rules.max_emphasis))) \
-        | ((separators >= rules.menu_separators) & (n - separators < separators * rules.words_per_separator)) \
+        | ((bars >= rules.menu_separators) & (separators >= rules.menu_separators) & (n - separators < separators * rules.words_per_separator)) \
         | ((symbols > F.length(line) * rules.max_symbols) & (F.length(line) > 0)
-           & (_count(line, SYMBOLS) > F.length(line) * rules.max_symbols)) \
+           & (_count(bare, SYMBOLS) > F.length(line) * rules.max_symbols)) \
         | (short & line.rlike(r"(?i)\b(?:" + "|".join(BOILERPLATE) + r")\b") & (n <= rules.boilerplate_words))
 
 
@@ -101,13 +125,14 @@ def apply_quality_rules(docs: DataFrame, rules: LineRules = LineRules(), min_wor
     text = F.coalesce(F.col(text_col), F.lit(""))
     read = docs.select(F.col(id_col), text.alias("__text"), words(text).alias("__words"),
                        _count(text, SYMBOLS).cast("long").alias("n_symbols"), F.split(text, "\n").alias("__lines"),
+                       table_lines(text).alias("__tables"),
                        F.struct(F.lit(0).alias("_"), *carry).alias("carried"))
     measured = read.select(
         id_col, "carried", F.size("__words").cast("long").alias("n_words"), "n_symbols",
         F.length(without_blanks(F.col("__text"))).cast("long").alias("word_chars"),
         F.filter("__lines", lambda x: x.rlike(r"[^ \t-\r]")).alias("__full"),
         repeated_window_words(F.col("__words")).alias("n_repeat_words"),
-        F.filter("__lines", lambda x: ~line_fails(x, F.col("n_symbols"), rules)).alias("__good"))
+        F.filter("__lines", lambda x: ~line_fails(x, F.col("n_symbols"), F.col("__tables"), rules)).alias("__good"))
     # Filters on the result stop at a generator; further down they would repeat the measures for every word.
     measured = measured.select(F.inline(F.array(F.struct(*measured.columns))))
     cleaned = measured.select(
