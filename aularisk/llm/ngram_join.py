@@ -100,6 +100,17 @@ def _in_sorted(x: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, x), len(known) - 1)] == x
 
 
+def _begins(x: np.ndarray) -> np.ndarray:
+    """Where runs of equal values begin."""
+    return np.concatenate((np.ones(min(1, len(x)), bool), x[1:] != x[:-1]))
+
+
+def _run_lengths(x: np.ndarray) -> np.ndarray:
+    """For every value, the length of the run of equal values it is in."""
+    n = np.diff(np.append(np.flatnonzero(_begins(x)), len(x)))
+    return np.repeat(n, n)
+
+
 def shared_shingles(docs: DataFrame, hot: np.ndarray, width: int, pct: int, parts: int) -> DataFrame:
     """The documents that may have a partner, with the shingles they share with others.
 
@@ -133,8 +144,14 @@ def shared_shingles(docs: DataFrame, hot: np.ndarray, width: int, pct: int, part
         passed = _columns(table.filter(pa.compute.invert(open_)))
         order = np.argsort(h, kind="stable")
         h, ids = h[order], ids[order]
-        new = np.flatnonzero(np.concatenate((np.ones(min(1, len(h)), bool), h[1:] != h[:-1])))
-        size = np.repeat(*[np.diff(np.append(new, len(h)))] * 2)
+        several = _run_lengths(h) > 1
+        h, ids = h[several], ids[several]
+        # A document that has several rows holds its shingles once.
+        order = np.lexsort((ids, h))
+        h, ids = h[order], ids[order]
+        new = _begins(h) | _begins(ids)
+        h, ids = h[new], ids[new]
+        size = _run_lengths(h)
         out = [np.concatenate(x) for x in zip((h[size > 1], ids[size > 1], size[size > 1]), passed, strict=True)]
         rows = list(deal(document_part(out[1], parts), *out))
         return pa.Table.from_batches([_rows(rows)]) if rows else table.slice(0, 0)
@@ -143,6 +160,8 @@ def shared_shingles(docs: DataFrame, hot: np.ndarray, width: int, pct: int, part
         h, ids, count = _columns(table)
         order = np.lexsort((h, count, h != 0, ids))
         h, ids, count = h[order], ids[order], count[order].astype(np.int64)
+        new = _begins(h) | _begins(ids)  # common shingles come once for each row of a document
+        h, ids, count = h[new], ids[new], count[new]
         first = np.flatnonzero(np.concatenate((np.ones(min(1, len(h)), bool), ids[1:] != ids[:-1])))
         out: dict[str, list] = {"id": [], "n": [], "prefix": [], "tokens": []}
         for a, b in zip(first, np.append(first[1:], len(h)), strict=True):
@@ -283,8 +302,8 @@ def similar_groups(docs: DataFrame, width: int = 5, pct: int = 75, id_col: str =
 
     ``id_col`` must be an integer.  Null, empty and blank texts have no
     shingles and link with nothing.  Rows with a null id come back ungrouped
-    (null).  Rows repeated with the same id are one document.  An empty table
-    gives an empty result.
+    (null).  Rows repeated with the same id and text are one document.  An empty
+    table gives an empty result.
 
     Returns ``id_col``, ``n_shingles`` and ``component_id``, the smallest id
     that the document reaches, itself included.

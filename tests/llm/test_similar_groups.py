@@ -70,3 +70,17 @@ def test_odd_tables(spark):
     assert found(similar_groups(spark.createDataFrame([], schema))) == {}
     rows = [(None, "a b c"), (3, "a b c"), (3, "a b c"), (5, "A B C"), (7, None)]
     assert found(similar_groups(spark.createDataFrame(rows, schema))) == {None: (1, None), 3: (1, 3), 5: (1, 3), 7: (0, 7)}
+
+
+def test_repeated_rows_count_once(spark):
+    rng = random.Random(3)
+    rows = []
+    for i in range(0, 40, 2):
+        shared, a, b = ([f"w{rng.random()}" for _ in range(n)] for n in (60, 50, 50))
+        rows += [(i, " ".join(shared + a)), (i + 1, " ".join(shared + b))]
+    # Two that are similar enough, and a passage that all of these have.
+    rows += [(50, rows[0][1] + " one more"), (51, "in every text " * 9)]
+    rows = [(i, f"{text} the same six words end it") for i, text in rows]
+    want = brute_force(rows)
+    assert want[1][1] == 1 and want[50][1] == 0
+    assert found(similar_groups(spark.createDataFrame(rows * 2, "doc_id long, text string"))) == want
