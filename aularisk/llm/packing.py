@@ -47,8 +47,10 @@ def pack_documents(docs: DataFrame, length: Column | None = None, capacities: Se
                    cell_rows: int = 2000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per piece of a document with its sequence and its place there.
 
-    ``length`` is a document's length in tokens; by default its words plus an
-    end mark.  Documents longer than the largest capacity are cut into pieces
+    ``length`` is a document's length in the unit of ``capacities``.  By default
+    both count words, plus an end mark for each document, and not tokens: a full
+    sequence of 8192 words has more than 8192 tokens.  To fill a model's context,
+    pass the documents' token counts.  Documents longer than the largest capacity are cut into pieces
     of that size and a rest; all others stay whole.  Documents are dealt by
     the hash of their id into cells of about ``cell_rows``, each packed by
     itself, so memory doesn't grow with the corpus and the loss at the cells'
