@@ -55,8 +55,14 @@ def word_hashes(data: np.ndarray, ends: np.ndarray, fold: bool = False,
     ``data`` holds the bytes, ``ends`` where each text ends.  ``fold`` treats
     A-Z as a-z.
     """
+    return placed_word_hashes(data, ends, fold, separators)[:2]
+
+
+def placed_word_hashes(data: np.ndarray, ends: np.ndarray, fold: bool = False,
+                       separators: bytes = b" \t\n\x0b\x0c\r") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``word_hashes``, and the byte at which each word starts."""
     if not len(data):
-        return np.empty(0, _U), np.zeros(len(ends), np.int64)
+        return np.empty(0, _U), np.zeros(len(ends), np.int64), np.empty(0, np.int64)
     values = _letters(fold, separators)[data]
     inside = values != 0
     begins = inside.copy()
@@ -67,10 +73,10 @@ def word_hashes(data: np.ndarray, ends: np.ndarray, fold: bool = False,
     starts = np.flatnonzero(begins)
     counts = np.diff(np.searchsorted(starts, np.concatenate(([0], ends))))
     if not len(starts):
-        return np.empty(0, _U), counts
+        return np.empty(0, _U), counts, starts
     up, down = powers(len(data))
     values *= up[: len(data)]
-    return mix(np.add.reduceat(values, starts) * down[starts]), counts
+    return mix(np.add.reduceat(values, starts) * down[starts]), counts, starts
 
 
 def window_hashes(words: np.ndarray, counts: np.ndarray, width: int,

@@ -12,6 +12,7 @@ from aularisk.llm.exact_dedup import exact_duplicates
 from aularisk.llm.license_scan import scan_licenses
 from aularisk.llm.ngram_join import similar_groups
 from aularisk.llm.packing import pack_documents
+from aularisk.llm.phrases import collocations
 from aularisk.llm.quality_rules import apply_quality_rules
 from aularisk.llm.sharding import regular_tree, shard_documents
 from aularisk.llm.substring_dedup import remove_repeated_passages
@@ -81,6 +82,11 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return apply_quality_rules(documents(spark, folder)).drop("cleaned", "carried")
 
 
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of two to five words in each language."""
+    return collocations(documents(spark, folder))
+
+
 def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as compressed token files, read them back and check-sum each document."""
     path = new_folder(spark, "token-files")
