@@ -19,6 +19,7 @@ from aularisk.llm.substring_dedup import remove_repeated_passages
 from aularisk.llm.tables import documents
 from aularisk.llm.token_files import read_token_files, write_token_files
 from aularisk.llm.toxicity import score_toxicity, train_toxicity
+from aularisk.llm.whitening import whiten
 from aularisk.session import new_folder
 
 
@@ -87,6 +88,11 @@ def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     return collocations(documents(spark, folder))
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 16 leading components, scaled to unit variance."""
+    return whiten(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
 def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as compressed token files, read them back and check-sum each document."""
     path = new_folder(spark, "token-files")
