@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aularisk.llm.bpe import decode_documents, encode_documents
 from aularisk.llm.exact_dedup import exact_duplicates
+from aularisk.llm.language import label_languages, train_languages
 from aularisk.llm.license_scan import scan_licenses
 from aularisk.llm.ngram_join import similar_groups
 from aularisk.llm.packing import pack_documents
@@ -93,6 +94,14 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return whiten(spark.read.parquet(f"{folder}/embeddings.parquet"))
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned without the held-out fifth."""
+    docs = documents(spark, folder)
+    out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    return label_languages(docs, train_languages(docs.where(~out))).select(
+        "doc_id", F.coalesce(out, F.lit(False)).alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
 def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as compressed token files, read them back and check-sum each document."""
     path = new_folder(spark, "token-files")
