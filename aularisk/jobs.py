@@ -371,7 +371,8 @@ def _load(name: str, doc: str):
         configure(spark)
         wh = Warehouse.create(spark)
         sources = pipeline.folder_sources(spark, raw_dir)(RESOURCES[name])
-        run, _ = wh.load(name, sources, backfill)
+        run, statuses = wh.load(name, sources, backfill)
+        pipeline.report(statuses)
         return wh.appended(name, run)
     job.__name__ = f"load_{name}"
     job.__doc__ = doc
@@ -385,6 +386,16 @@ load_elementos = _load("elementos", "Replace the raw course catalog and return i
 load_attendance = _load("attendance", "Replace the raw attendance table and return it.")
 load_historia_incremental = _load("historia_academica", "Append fingerprinted history rows "
                                   "past each source's date mark; the rows appended.")
+
+
+def load_historia_all_sources(spark: SparkSession, raw_dir: str, backfill: str | None = None) -> DataFrame:
+    """The stored history of every source, read from the basic view where a source has no full one."""
+    wh = Warehouse.create(spark)
+    r = RESOURCES["historia_academica"]
+    pipeline.report(wh.load(r, pipeline.all_view_sources(spark, raw_dir, r), backfill)[1])
+    return wh.read(r.name)
+
+
 load_academic_incremental = _load("academic", "Append strictly parsed course evaluations "
                                   "past each source's mark; the rows appended.")
 load_census_incremental = _load("census", "Append each person's latest survey per source "
@@ -414,10 +425,9 @@ def load_marks(spark: SparkSession, raw_dir: str, backfill: str | None = None) -
 
 
 def source_load_status(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Per source of the optional resources: loaded, fallback or failed."""
-    configure(spark)
+    """Per source of the optional resources: loaded, fallback (the basic view) or failed."""
     wh = Warehouse.create(spark)
-    st = pipeline.load_bronze(wh, pipeline.folder_sources(spark, raw_dir),
+    st = pipeline.load_bronze(wh, lambda r: pipeline.all_view_sources(spark, raw_dir, r),
                               [n for n, r in RESOURCES.items() if r.optional])
     return wh.statuses_frame(st)
 

@@ -8,6 +8,7 @@ rebuilt on its own.  Large facts are written partitioned by academic year.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -15,13 +16,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aularisk.plans.gold import gold_tables
+from aularisk.plans.gold import gold_tables, mart_student_academic_summary
 from aularisk.plans.layers import Layer
-from aularisk.plans.silver import silver_tables
+from aularisk.plans.silver import fact_academic_performance, silver_tables
 from aularisk.sources.multi import Source, discover_sources
 from aularisk.sources.resources import RESOURCES, Resource
 from aularisk.sources.warehouse import LoadStatus, Warehouse
 
+log = logging.getLogger(__name__)
+
 # Silver tables written as one folder per academic year.
 PARTITIONED_BY_YEAR = ("fact_academic_performance", "fact_attendance",
                        "fact_reinscription", "fact_dropout")
@@ -38,6 +41,23 @@ def folder_sources(spark: SparkSession, raw_dir: str) -> Callable[[Resource], li
     return sources_for
 
 
+def all_view_sources(spark: SparkSession, raw_dir: str, r: Resource) -> list[Source]:
+    """Sources that have the resource's table or, where that is missing, its fallback."""
+    return discover_sources(spark, raw_dir, r.table, *([r.fallback] if r.fallback else []))
+
+
+def report(statuses: Sequence[LoadStatus]) -> Sequence[LoadStatus]:
+    """Log the sources that failed or used the fallback; raise where a resource got nothing at all."""
+    for s in statuses:
+        if s.status != "loaded":
+            log.warning("%s of %s: %s%s", s.resource, s.source_db, s.status, f" ({s.error})" if s.error else "")
+    for name in {s.resource for s in statuses}:
+        errors = [f"{s.source_db}: {s.error}" for s in statuses if s.resource == name and s.status == "failed"]
+        if len(errors) == sum(s.resource == name for s in statuses):
+            raise RuntimeError(f"{name} could be loaded from no source; {'; '.join(errors)}")
+    return statuses
+
+
 def load_bronze(wh: Warehouse, sources_for: Callable[[Resource], Sequence[Source]],
                 names: Sequence[str] | None = None,
                 backfill: str | None = None) -> list[LoadStatus]:
@@ -76,6 +96,30 @@ def rebuild_gold(wh: Warehouse, parallel: int = 4) -> list[str]:
     return _write_all(wh, "gold", gold_tables(silver), parallel)
 
 
+def refresh_academic_summary(wh: Warehouse) -> bool:
+    """Bring the stored academic summary up to date with the stored history.
+
+    Only students with rows in batches that the mart doesn't know yet are
+    computed again, over all their years, and stored beside the others' rows.
+    One commit row makes them visible, so readers see the old or the new mart.
+    A missing mart is built whole.  Returns whether anything changed; without
+    new batches nothing does, and a refresh that stopped midway just runs again.
+    """
+    name = "mart_student_academic_summary"
+    batches = wh.batches("raw", "historia_academica")
+    known = {p for c in wh.batches("gold", name) for p in c.covers or []}
+    new = [c for c in batches if c.path not in known and not (c.covers and known.issuperset(c.covers))]
+    history = wh.read("historia_academica")
+    if known and not new:
+        return False
+    if known:
+        changed = wh.rows(new).select("alumno").distinct()
+        history = history.join(changed, "alumno", "left_semi")
+    wh.write_table("gold", name, mart_student_academic_summary(fact_academic_performance(history)),
+                   key="alumno_id" if known else None, covers=[c.path for c in batches])
+    return True
+
+
 def layer_summary(wh: Warehouse, layer: str, names: Sequence[str]) -> DataFrame:
     """Rows per stored table of a layer."""
     parts = [wh.read(n, layer).agg(F.lit(layer).alias("layer"), F.lit(n).alias("tabla"),
@@ -86,7 +130,7 @@ def layer_summary(wh: Warehouse, layer: str, names: Sequence[str]) -> DataFrame:
 def full_refresh(wh: Warehouse, sources_for: Callable[[Resource], Sequence[Source]],
                  as_of: dt.date | None = None, backfill: str | None = None) -> DataFrame:
     """Load all sources, then rebuild silver and gold; rows per table."""
-    statuses = load_bronze(wh, sources_for, backfill=backfill)
+    statuses = report(load_bronze(wh, sources_for, backfill=backfill))
     silver = rebuild_silver(wh, as_of)
     gold = rebuild_gold(wh)
     loaded = sorted({s.resource for s in statuses if s.status != "failed"})

@@ -72,6 +72,23 @@ def new_folder(spark: SparkSession, prefix: str) -> str:
     return f"{checkpoint_root(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
 
 
+def _folder(spark: SparkSession, path: str):
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """What a folder holds, in any storage Spark reads; nothing when it doesn't exist."""
+    storage, folder = _folder(spark, path)
+    return [f.getPath().getName() for f in storage.listStatus(folder)] if storage.exists(folder) else []
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files below a folder."""
+    storage, folder = _folder(spark, path)
+    return storage.getContentSummary(folder).getLength()
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back.
 

@@ -36,8 +36,11 @@ class FolderSource:
     folder: str
     name: str
     tables: dict[str, str] = field(default_factory=dict)
+    lacks: frozenset[str] = frozenset()
 
     def read(self, table: str) -> DataFrame:
+        if table in self.lacks:
+            raise LookupError(f"{self.name} has no {table}")
         path = self.tables.get(table, table_path(self.folder, table))
         df = normalize_types(self.spark.read.parquet(path))
         return df.where(F.col("source_db") == F.lit(self.name))
@@ -49,26 +52,33 @@ def jdbc_scan(spark: SparkSession, url: str, table_or_query: str,
               lower_bound: int | None = None, upper_bound: int | None = None,
               num_partitions: int | None = None,
               fetch_size: int = 10000) -> DataFrame:
-    """Read a table or a ``(SELECT ...) AS q`` query over JDBC.
+    """Read a table or a SELECT over JDBC.
 
     With a numeric ``partition_column`` and bounds, Spark issues
     ``num_partitions`` range queries in parallel instead of one stream.
     Filters placed on the result are pushed into the source query.
     """
-    reader = spark.read.format("jdbc").option("url", url)
-    if table_or_query.lstrip().lower().startswith("select"):
-        reader = reader.option("query", table_or_query)
-    else:
-        reader = reader.option("dbtable", table_or_query)
-    reader = reader.option("fetchsize", str(fetch_size))
+    options = jdbc_options(url, table_or_query, properties, partition_column, lower_bound, upper_bound,
+                           num_partitions, fetch_size)
+    return normalize_types(spark.read.format("jdbc").options(**options).load())
+
+
+def jdbc_options(url: str, table_or_query: str, properties: dict[str, str] | None = None,
+                 partition_column: str | None = None, lower_bound: int | None = None,
+                 upper_bound: int | None = None, num_partitions: int | None = None,
+                 fetch_size: int = 10000) -> dict[str, str]:
+    """The reader options of ``jdbc_scan``.
+
+    A SELECT becomes a subquery in ``dbtable``, as Spark doesn't take its
+    ``query`` option together with a partition column.
+    """
+    query = table_or_query.strip().rstrip(";")
+    options = {"url": url, "fetchsize": str(fetch_size),
+               "dbtable": f"({query}) q" if query.lower().startswith(("select", "with")) else query}
     if partition_column is not None:
-        reader = (reader.option("partitionColumn", partition_column)
-                  .option("lowerBound", str(lower_bound))
-                  .option("upperBound", str(upper_bound))
-                  .option("numPartitions", str(num_partitions or 8)))
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
-    return normalize_types(reader.load())
+        options |= {"partitionColumn": partition_column, "lowerBound": str(lower_bound),
+                    "upperBound": str(upper_bound), "numPartitions": str(num_partitions or 8)}
+    return options | (properties or {})
 
 
 @dataclass
@@ -92,15 +102,16 @@ class JdbcSource:
                          self.properties, **kwargs)
 
 
-def discover_sources(spark: SparkSession, folder: str, table: str) -> list[FolderSource]:
-    """Sources present in a multi-source extract table.
+def discover_sources(spark: SparkSession, folder: str, *tables: str) -> list[FolderSource]:
+    """Sources present in any of some multi-source extract tables.
 
-    Only the distinct source names reach the driver: one short list.
+    A source can't read a table that holds none of its rows.  Only the
+    distinct source names reach the driver: one short list.
     """
-    df = spark.read.parquet(table_path(folder, table))
-    names = sorted(r[0] for r in df.select("source_db").distinct().collect()
-                   if r[0] is not None)
-    return [FolderSource(spark, folder, n) for n in names]
+    found = {t: {r[0] for r in spark.read.parquet(table_path(folder, t)).select("source_db").distinct().collect()
+                 if r[0] is not None} for t in tables}
+    return [FolderSource(spark, folder, n, lacks=frozenset(t for t in tables if n not in found[t]))
+            for n in sorted(set().union(*found.values()))]
 
 
 def multi_source_union(frames: dict[str, DataFrame],

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aularisk.functions.fingerprint import HISTORY_FINGERPRINT_FIELDS, fingerprint
 from aularisk.functions.grades import strict_number
@@ -63,6 +64,27 @@ HISTORY_TYPE_HINTS = {
 }
 
 
+#: The full history view, which all sources' rows are stored as.
+HISTORY_SCHEMA = T.StructType([
+    T.StructField("alumno", T.LongType()), T.StructField("persona", T.LongType()),
+    T.StructField("elemento", T.LongType()), T.StructField("elemento_revision", T.LongType()),
+    T.StructField("instancia", T.LongType()), T.StructField("fecha", T.DateType()),
+    T.StructField("id_acta", T.LongType()), T.StructField("folio", T.LongType()),
+    T.StructField("renglon", T.LongType()), T.StructField("evaluacion", T.LongType()),
+    T.StructField("comision", T.LongType()), T.StructField("actividad_codigo", T.StringType()),
+    T.StructField("nota", T.StringType()), T.StructField("nota_descripcion", T.StringType()),
+    T.StructField("resultado", T.StringType()),
+    T.StructField("resultado_descripcion", T.StringType()),
+    T.StructField("tipo", T.StringType()), T.StructField("origen", T.StringType()),
+    T.StructField("periodo_lectivo", T.LongType()), T.StructField("plan_version", T.LongType()),
+    T.StructField("anio_academico", T.IntegerType()), T.StructField("creditos", T.IntegerType()),
+    T.StructField("pct_asistencia", T.DecimalType(38, 9)),
+    T.StructField("nro_resolucion", T.StringType()), T.StructField("fecha_vigencia", T.DateType()),
+    T.StructField("nua", T.StringType()), T.StructField("observaciones", T.StringType()),
+    T.StructField("source_db", T.StringType()),
+])
+
+
 #: History columns that later layers read, besides those of the fingerprint.
 #: In the table they stand before the others, so leaving the others out doesn't
 #: change which of the rows with one fingerprint is the smallest.
@@ -105,6 +127,7 @@ class Resource:
     key:         fingerprint column that stored rows must not repeat
     fallback:    extract table to read when ``table`` fails for a source
     optional:    a failing source is reported and skipped
+    schema:      what every source's rows are stored as, also where a view has less
     used:        the columns that later layers read, where they are fewer than the table's
     """
 
@@ -119,6 +142,21 @@ class Resource:
     optional: bool = False
     hints: tuple = ()
     used: tuple[str, ...] = ()
+    schema: T.StructType | None = None
+
+    def complete(self, df: DataFrame) -> DataFrame:
+        """One source's extract with all columns of the table's schema, in its types.
+
+        What the source lacks is NULL.  The cursor keeps its detail, and columns
+        beyond the schema stay.
+        """
+        if self.schema is None:
+            return df
+        have = dict(df.dtypes)
+        known = [F.lit(None).cast(f.dataType).alias(f.name) if f.name not in have
+                 else F.col(f.name) if f.name == self.cursor or have[f.name] == f.dataType.simpleString()
+                 else F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema]
+        return df.select(*known, *[c for c in df.columns if c not in self.schema.fieldNames()])
 
     def prepare(self, df: DataFrame) -> DataFrame:
         """Shape one source's extract and align its cursor's type."""
@@ -174,7 +212,8 @@ RESOURCES: dict[str, Resource] = {r.name: r for r in (
     Resource("historia_academica", "historia_academica", "append",
              cursor="fecha", cursor_kind="date", key="dwh_pk",
              fallback="historia_academica_basica", optional=True,
-             hints=tuple(HISTORY_TYPE_HINTS.items()), used=HISTORY_USED),
+             hints=tuple(HISTORY_TYPE_HINTS.items()), used=HISTORY_USED,
+             schema=HISTORY_SCHEMA),
     Resource("academic", "academic", "append", shape=_academic,
              cursor="fecha_nota", cursor_kind="date"),
     Resource("census", "census", "append", shape=_census,

@@ -5,44 +5,30 @@ fingerprinted, de-duplicated within itself and against the rows already
 stored, and written to its own folder of the raw history table, named after
 the stream and the batch id.  Spark re-runs a batch with the same id after
 a failure, so the folder is simply rewritten: progress lives in the
-checkpoint, and a restart neither loses nor repeats rows.  There is no date
+checkpoint, and a restart neither loses nor repeats rows.  A new checkpoint
+counts its batches from 0 again; its own id keeps their folders apart.  There is no date
 cursor: old, future and undated rows are all accepted.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import Future
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from aularisk.functions.fingerprint import fingerprint
 from aularisk.operators.windows import dedup_on_key
 from aularisk.sources.raw import normalize_types
+from aularisk.sources.resources import HISTORY_SCHEMA
 from aularisk.sources.warehouse import Warehouse
 
 RESOURCE = "historia_academica"
 KEY = "dwh_pk"
 
 # Columns of arriving history files (extra columns are not read).
-HISTORY_STREAM_SCHEMA = T.StructType([
-    T.StructField("alumno", T.LongType()), T.StructField("persona", T.LongType()),
-    T.StructField("elemento", T.LongType()), T.StructField("elemento_revision", T.LongType()),
-    T.StructField("instancia", T.LongType()), T.StructField("fecha", T.DateType()),
-    T.StructField("id_acta", T.LongType()), T.StructField("folio", T.LongType()),
-    T.StructField("renglon", T.LongType()), T.StructField("evaluacion", T.LongType()),
-    T.StructField("comision", T.LongType()), T.StructField("actividad_codigo", T.StringType()),
-    T.StructField("nota", T.StringType()), T.StructField("nota_descripcion", T.StringType()),
-    T.StructField("resultado", T.StringType()),
-    T.StructField("resultado_descripcion", T.StringType()),
-    T.StructField("tipo", T.StringType()), T.StructField("origen", T.StringType()),
-    T.StructField("periodo_lectivo", T.LongType()), T.StructField("plan_version", T.LongType()),
-    T.StructField("anio_academico", T.IntegerType()), T.StructField("creditos", T.IntegerType()),
-    T.StructField("pct_asistencia", T.DecimalType(38, 9)),
-    T.StructField("nro_resolucion", T.StringType()), T.StructField("fecha_vigencia", T.DateType()),
-    T.StructField("nua", T.StringType()), T.StructField("observaciones", T.StringType()),
-    T.StructField("source_db", T.StringType()),
-])
+HISTORY_STREAM_SCHEMA = HISTORY_SCHEMA
 
 
 def _stored_candidates(wh: Warehouse, batch: DataFrame, exclude: str) -> DataFrame | None:
@@ -96,10 +82,13 @@ def start_history_ingest(spark: SparkSession, wh: Warehouse, landing: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     source = reader.parquet(landing)
+    checkpoint_id: Future[str] = Future()  # the query's id, which Spark keeps in the checkpoint
     writer = (source.writeStream
-              .foreachBatch(lambda df, bid: process_batch(wh, stream_name, df, bid))
+              .foreachBatch(lambda df, bid: process_batch(wh, f"{stream_name}-{checkpoint_id.result()}", df, bid))
               .option("checkpointLocation",
                       checkpoint or f"{wh.root}/_checkpoints/stream-{stream_name}"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="30 seconds")
-    return writer.start()
+    query = writer.start()
+    checkpoint_id.set_result(query.id)
+    return query

@@ -158,7 +158,7 @@ def test_stream_written_rows_are_not_loaded_again(spark, data_dir, wh):
     run, st = wh.load("historia_academica", [FrameSource("s", {"historia_academica": h})])
     assert st[0].rows == 1 and wh.read("historia_academica").count() == 2
     assert wh._candidate_paths(RESOURCES["historia_academica"], "s", st[0].mark_date) == [
-        c.path for c in wh._commits() if c.query == "stream:feed"]
+        c.path for c in wh._commits("raw", "historia_academica") if c.query == "stream:feed"]
 
 
 def test_later_survey_adds_a_second_stored_row(spark, data_dir, wh):
