@@ -20,6 +20,7 @@ from aularisk.plans.layers import first_load_views
 from aularisk.plans.silver import silver_tables
 from aularisk.plans import pipeline
 from aularisk.session import configure
+from aularisk.sources import extracts
 from aularisk.sources.raw import RAW_TABLES, RawTables
 from aularisk.sources.resources import RESOURCES
 from aularisk.sources.warehouse import Warehouse
@@ -229,6 +230,43 @@ def latest_engagement(spark: SparkSession, raw_dir: str, faculties: Names = None
     return reports.latest_engagement(engagement_summary(spark, raw_dir, faculties))
 
 
+# ---------------------------------------------------------------- extracts
+# From the relations of all sources, packed into tables with a struct column each.
+
+def extract_students(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Students with application, programme, plan, campus, institution and geography."""
+    return RESOURCES["students"].shape(extracts.extract_students(_relations(spark, raw_dir)))
+
+
+def extract_census(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every person's latest survey, with the names of codes and resolved districts."""
+    return extracts.extract_census(_relations(spark, raw_dir))
+
+
+def extract_academic(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Course sign-ups with every evaluation of their section and its result."""
+    return extracts.graded(extracts.extract_academic(_relations(spark, raw_dir)))
+
+
+def extract_attendance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Accumulated attendance per student and section, with the academic year."""
+    return extracts.extract_attendance(_relations(spark, raw_dir))
+
+
+def extract_exam_inscriptions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Exam sign-ups with date, course, exam type and plan."""
+    return extracts.extract_exam_inscriptions(_relations(spark, raw_dir))
+
+
+def extract_course_inscriptions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Course sign-ups with course, term and plan."""
+    return extracts.extract_course_inscriptions(_relations(spark, raw_dir))
+
+
+def _relations(spark: SparkSession, raw_dir: str) -> extracts.Relations:
+    return extracts.packed_relations(configure(spark), raw_dir)
+
+
 # ---------------------------------------------------------------- analyses
 
 def grade_text_profile(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -1,305 +1,240 @@
-"""Extracts built from a source database's normalized relations.
+"""Extracts built from the relations of a student-records database.
 
-A student-records database keeps students, applications, sections, terms,
-evaluations, surveys and code lists in separate relations.  Each function
-here reads the relations it needs from one source and joins them in Spark
-into the extract table the load resources expect (one row per student and
-application, per attendance section, per survey, ...).  ``ExtractSource``
-wraps a source so the warehouse can load it directly.
+Students, applications, sections, evaluations, surveys and code lists come as
+separate relations, each with the rows of one or more sources.  Ids count only
+within their source, so every match is on source and id.  Descriptions are
+gathered per code first (a campus with its institution and geography, a section
+with its course and term) and then matched to the many student rows once.
 
-Code lists are small and joined with left joins (Spark broadcasts them when
-their measured size allows); fact-sized relations meet on their keys.
+Relations come from ``packed_relations`` (tables with one struct column per
+relation) or, through ``ExtractSource``, from a source that the warehouse loads.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aularisk.functions.grades import digits_to_id
+from aularisk.functions.grades import digits_to_id, strict_number
+from aularisk.operators.windows import latest_per_key
 from aularisk.sources.multi import Source
+from aularisk.sources.raw import normalize_types, table_path
 
+#: Gives a relation's rows by its name, with their ``source_db``.
+Relations = Callable[[str], DataFrame]
 
-def _pick(df: DataFrame, alias: str, cols: dict[str, str]) -> DataFrame:
-    """Columns of a relation renamed with a prefix, ready for a lookup."""
-    return df.select(*[F.col(src).alias(f"{alias}_{dst}") for src, dst in cols.items()])
-
-
-def extract_students(src: Source) -> DataFrame:
-    """Students with application, programme, plan, campus, institution and
-    geography.  The application result travels as ``resultado_asp``; the
-    students resource keeps accepted, provisional and application-less rows."""
-    a = src.read("sga_alumnos")
-    pa = _pick(src.read("sga_propuestas_aspira"), "pa",
-               {"persona": "persona", "propuesta": "propuesta", "situacion_asp": "situacion",
-                "fecha_inscripcion": "fecha", "tipo_ingreso": "tipo"})
-    sa = _pick(src.read("sga_situacion_aspirante"), "sa",
-               {"situacion_asp": "situacion", "resultado_asp": "resultado"})
-    sp = _pick(src.read("sga_propuestas"), "sp",
-               {"propuesta": "id", "nombre": "nombre", "codigo": "codigo"})
-    pv = _pick(src.read("sga_planes_versiones"), "pv", {"plan_version": "id", "nombre": "nombre"})
-    su = _pick(src.read("sga_ubicaciones"), "su",
-               {"ubicacion": "id", "nombre": "nombre", "calle": "calle", "numero": "numero",
-                "codigo_postal": "cp", "institucion_araucano": "inst", "localidad": "loc"})
-    ins = _pick(src.read("int_arau_instituciones"), "ins",
-                {"institucion_araucano": "id", "nombre": "nombre",
-                 "institucion_nombre": "padre"})
-    loc = _pick(src.read("mug_localidades"), "loc",
-                {"localidad": "id", "nombre": "nombre", "dpto_partido": "dpto"})
-    dp = _pick(src.read("mug_dptos_partidos"), "dp",
-               {"dpto_partido": "id", "nombre": "nombre", "provincia": "prov"})
-    pr = _pick(src.read("mug_provincias"), "pr", {"provincia": "id", "nombre": "nombre"})
-    j = (a.join(pa, (a["persona"] == pa["pa_persona"]) & (a["propuesta"] == pa["pa_propuesta"]),
-                "left")
-         .join(sa, F.col("pa_situacion") == F.col("sa_situacion"), "left")
-         .join(sp, a["propuesta"] == F.col("sp_id"), "left")
-         .join(pv, a["plan_version"] == F.col("pv_id"), "left")
-         .join(su, a["ubicacion"] == F.col("su_id"), "left")
-         .join(ins, F.col("su_inst") == F.col("ins_id"), "left")
-         .join(loc, F.col("su_loc") == F.col("loc_id"), "left")
-         .join(dp, F.col("loc_dpto") == F.col("dp_id"), "left")
-         .join(pr, F.col("dp_prov") == F.col("pr_id"), "left"))
-    return j.select(
-        "alumno", "persona", "propuesta", F.col("sp_nombre").alias("propuesta_nombre"),
-        F.col("sp_codigo").alias("propuesta_codigo"),
-        F.col("plan_version").alias("plan_version_id"), F.col("pv_nombre").alias("plan_version"),
-        "ubicacion", F.col("su_nombre").alias("see_nombre"), F.col("su_calle").alias("see_calle"),
-        F.col("su_numero").alias("see_numero"), F.col("su_cp").alias("see_codigo_postal"),
-        F.col("ins_nombre").alias("see_institucion"), F.col("ins_padre").alias("see_institucion_p"),
-        F.col("loc_nombre").alias("see_localidad"), F.col("dp_nombre").alias("see_dpto"),
-        F.col("pr_nombre").alias("see_provincia"), "modalidad", "regular",
-        F.col("pa_fecha").alias("fecha_ingreso"), F.col("pa_tipo").alias("tipo_ingreso"),
-        F.col("sa_resultado").alias("resultado_asp"))
-
-
-def extract_personas(src: Source) -> DataFrame:
-    """Persons with birthplace and nationality names."""
-    p = src.read("mdp_personas")
-    loc = _pick(src.read("mug_localidades"), "loc", {"localidad": "id", "nombre": "nombre"})
-    nat = _pick(src.read("mdp_nacionalidades"), "nat",
-                {"nacionalidad": "id", "descripcion": "desc"})
-    j = (p.join(loc, p["localidad_nacimiento"] == F.col("loc_id"), "left")
-         .join(nat, p["nacionalidad"] == F.col("nat_id"), "left"))
-    return j.select("persona", "fecha_nacimiento", "sexo", "localidad_nacimiento",
-                    F.col("loc_nombre").alias("localidad_nacimiento_desc"), "nacionalidad",
-                    F.col("nat_desc").alias("nacionalidad_desc"))
-
-
-def extract_elementos(src: Source) -> DataFrame:
+PACKED_TABLES = ("source_people", "source_courses", "source_codes")
+
+
+def packed_relations(spark: SparkSession, folder: str) -> Relations:
+    """Relations of tables whose rows fill one ``rel_<relation>`` struct each; only that column is read."""
+    tables = [normalize_types(spark.read.parquet(table_path(folder, t))) for t in PACKED_TABLES]
+    held = {c.removeprefix("rel_"): t for t in tables for c in t.columns if c.startswith("rel_")}
+
+    def relation(name: str) -> DataFrame:
+        packed = F.col(f"rel_{name}")
+        return normalize_types(held[name].where(packed.isNotNull()).select("source_db", packed.alias("r")).select("source_db", "r.*"))
+    return relation
+
+
+def look_up(df: DataFrame, codes: DataFrame, key: Column | str, code: str, **columns: str) -> DataFrame:
+    """``df`` with columns of the row of its source that has ``key`` as ``code``; NULL where none has."""
+    found = codes.select(F.col("source_db").alias("__source"), F.col(code).alias("__code"),
+                         *[F.col(old).alias(new) for new, old in columns.items()])
+    key = F.col(key) if isinstance(key, str) else key
+    return df.join(found, (F.col("source_db") == F.col("__source")) & (key == F.col("__code")), "left") \
+        .drop("__source", "__code")
+
+
+# ------------------------------------------------------------------- people
+
+def campuses(rel: Relations) -> DataFrame:
+    """Campuses with their institution and the names of their place."""
+    places = look_up(rel("localidades"), rel("dptos_partidos"), "dpto_partido", "dpto_partido",
+                     dpto="nombre", provincia="provincia")
+    places = look_up(places, rel("provincias"), "provincia", "provincia", provincia_nombre="nombre")
+    of = look_up(rel("ubicaciones"), rel("instituciones_araucano"), "institucion_araucano", "institucion_araucano",
+                 see_institucion="nombre", see_institucion_p="institucion_nombre")
+    return look_up(of, places, "localidad", "localidad", see_localidad="nombre", see_dpto="dpto",
+                   see_provincia="provincia_nombre")
+
+
+def extract_students(rel: Relations) -> DataFrame:
+    """One row per student and application to their programme, or one without application.
+
+    The application's result is in ``resultado_asp``, by which the students
+    table keeps accepted, provisional and application-less rows.
+    """
+    applications = look_up(rel("propuestas_aspira"), rel("situacion_aspirante"), "situacion_asp", "situacion_asp",
+                           resultado_asp="resultado_asp")
+    students = rel("alumnos").withColumnRenamed("plan_version", "plan_version_id").join(
+        applications.select("source_db", "persona", "propuesta", "resultado_asp", "tipo_ingreso",
+                            F.col("fecha_inscripcion").alias("fecha_ingreso")), ["source_db", "persona", "propuesta"], "left")
+    students = look_up(students, rel("propuestas"), "propuesta", "propuesta",
+                       propuesta_nombre="nombre", propuesta_codigo="codigo")
+    students = look_up(students, rel("planes_versiones"), "plan_version_id", "plan_version", plan_version="nombre")
+    see = {c: c for c in ("see_institucion", "see_institucion_p", "see_localidad", "see_dpto", "see_provincia")}
+    students = look_up(students, campuses(rel), "ubicacion", "ubicacion", see_nombre="nombre", see_calle="calle",
+                       see_numero="numero", see_codigo_postal="codigo_postal", **see)
+    return students.select(
+        "alumno", "persona", "propuesta", "propuesta_nombre", "propuesta_codigo", "plan_version_id", "plan_version",
+        "ubicacion", "see_nombre", "see_calle", "see_numero", "see_codigo_postal", *see, "modalidad", "regular",
+        "fecha_ingreso", "tipo_ingreso", "resultado_asp", "source_db")
+
+
+def _address(df: DataFrame, rel: Relations, which: str) -> DataFrame:
+    """Resolve one typed address.
+
+    A locality counts only as written in its list ('05011' isn't 5011).  A
+    district is the number typed, known or not, and else the locality's.
+    """
+    locality, district = f"{which}_localidad", f"{which}_departamento"
+    number = digits_to_id(locality)
+    df = look_up(df, rel("localidades"), F.when(number.cast("string") == F.trim(locality), number), "localidad",
+                 **{f"{locality}_desc": "nombre", "__district": "dpto_partido"})
+    df = df.withColumns({locality: number, district: F.coalesce(digits_to_id(district), "__district")}).drop("__district")
+    return look_up(df, rel("dptos_partidos"), district, "dpto_partido", **{f"{district}_desc": "nombre"})
+
+
+#: Coded answers and the lists that name them.
+CENSUS_CODES = {
+    "estado_civil": ("estados_civiles", "descripcion"), "tipo_vivienda": ("tipo_vivienda", "descripcion"),
+    "trabajo_existe": ("trabajo_existe", "descripcion"), "nivel_estudio": ("nivel_estudio", "descripcion"),
+    "institucion": ("instituciones", "nombre_abreviado"), "colegio": ("colegios_secundarios", "nombre"),
+}
+CENSUS_COLUMNS = (
+    "persona", "fecha", "estado_civil", "estado_civil_desc", "union_pareja", "cantidad_hijos", "situacion_padre",
+    "situacion_madre", "cobertura_salud", "tipo_vivienda", "tipo_vivienda_desc", "vive_con",
+    *(f"{address}_{c}" for address in ("periodo_lectivo", "procedencia") for c in (
+        "calle", "numero", "departamento", "departamento_desc", "localidad", "localidad_desc", "barrio", "codigo_postal")),
+    "trabajo_existe", "trabajo_existe_desc", "trabajo_hora_sem", "beca",
+    *(f"costeos_estudios_{c}" for c in ("familiar", "plan_social", "trabajo", "beca", "otro", "descripcion")),
+    "tecnologia_int_casa", "tecnologia_pc_casa", "tecnologia_int_movil", "deportes", "disc_auditiva", "disc_visual",
+    "disc_motora", "disc_otra", "otra_descripcion", "nivel_estudio", "nivel_estudio_desc", "institucion",
+    "institucion_desc", "institucion_otra", "colegio", "colegio_desc", "colegio_otra", "source_db")
+
+
+def extract_census(rel: Relations) -> DataFrame:
+    """Every person's latest survey with its answers, the names of codes and resolved districts.
+
+    An undated survey counts as the latest, then the greatest survey id.
+    """
+    parts = ("datos_censales", "datos_personales", "datos_economicos", "datos_actividades", "datos_discapacidad")
+    # A survey's parts meet in one aggregate instead of a join for each.
+    packed = [rel(p).select("source_db", "dato_censal", F.struct(
+        *[c for c in rel(p).columns if c not in ("source_db", "dato_censal")]).alias(p)) for p in parts]
+    surveys = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), packed).groupBy("source_db", "dato_censal") \
+        .agg(*[F.first(p, ignorenulls=True).alias(p) for p in parts]).where(F.col(parts[0]).isNotNull()) \
+        .select("source_db", "dato_censal", *[f"{p}.*" for p in parts])
+    latest = latest_per_key(surveys, ["source_db", "persona"], [
+        F.col("fecha_relevamiento").isNull(), F.col("fecha_relevamiento"), F.col("dato_censal")])
+    df = latest.join(rel("datos_estudios"), ["source_db", "persona"], "left")
+    for address in ("periodo_lectivo", "procedencia"):
+        df = _address(df, rel, address)
+    for code, (codes, name) in CENSUS_CODES.items():
+        df = look_up(df, rel(codes), code, code, **{f"{code}_desc": name})
+    renamed = {"fecha_relevamiento": "fecha", "unido_hecho": "union_pareja", "colegio_otro": "colegio_otra",
+               **{c: c.replace("costeo_", "costeos_") for c in df.columns if c.startswith("costeo_")}}
+    return df.withColumnsRenamed(renamed).select(*CENSUS_COLUMNS)
+
+
+def extract_personas(rel: Relations) -> DataFrame:
+    """Persons with the names of their birthplace and nationality."""
+    df = look_up(rel("personas"), rel("localidades"), "localidad_nacimiento", "localidad",
+                 localidad_nacimiento_desc="nombre")
+    return look_up(df, rel("nacionalidades"), "nacionalidad", "nacionalidad", nacionalidad_desc="descripcion").select(
+        "persona", "fecha_nacimiento", "sexo", "localidad_nacimiento", "localidad_nacimiento_desc", "nacionalidad",
+        "nacionalidad_desc", "source_db")
+
+
+# ------------------------------------------------------------------ courses
+
+def dated_sections(rel: Relations) -> DataFrame:
+    """Class sections whose term and period are listed, with the academic year."""
+    terms = rel("periodos_lectivos").join(rel("periodos").select("source_db", "periodo", "anio_academico"),
+                                          ["source_db", "periodo"])
+    return rel("comisiones").join(terms, ["source_db", "periodo_lectivo"]).select(
+        "source_db", "comision", "elemento", "periodo_lectivo", "anio_academico")
+
+
+def extract_attendance(rel: Relations) -> DataFrame:
+    """Accumulated attendance per student and section, with the section's academic year."""
+    return rel("clases_asistencia_acum").join(dated_sections(rel), ["source_db", "comision"]).select(
+        "alumno", "anio_academico", "porc_asistencia", "total_inasistencias", "source_db")
+
+
+def extract_academic(rel: Relations) -> DataFrame:
+    """Course sign-ups times their section's evaluations, with the student's result where there is one.
+
+    A section's evaluations travel in its one row, so a section with a large
+    share of the sign-ups is a skewed join, which Spark splits over tasks, and
+    its rows multiply only after that.  Results are matched per student.
+    """
+    evaluations = rel("evaluaciones").groupBy("source_db", F.col("entidad").alias("comision")) \
+        .agg(F.collect_list("evaluacion").alias("evaluaciones"))
+    sections = dated_sections(rel).where(F.col("anio_academico").isNotNull()) \
+        .join(evaluations, ["source_db", "comision"], "left")
+    signups = rel("insc_cursada").select("source_db", "alumno", "comision").join(sections, ["source_db", "comision"]) \
+        .select("*", F.explode_outer("evaluaciones").alias("evaluacion"))
+    return signups.join(rel("eval_detalle_cursadas"), ["source_db", "evaluacion", "alumno"], "left").select(
+        "alumno", "anio_academico", "periodo_lectivo", "elemento", "nota_cursada", "resultado_cursada",
+        F.col("fecha_regular").alias("fecha_nota"), "source_db")
+
+
+def _signups(df: DataFrame, rel: Relations) -> DataFrame:
+    """Sign-ups to a course (``elemento``) and plan, with the names of both."""
+    return look_up(df, rel("planes_versiones"), "plan_version", "plan_version", plan_version_desc="nombre") \
+        .withColumnsRenamed({"inscripcion": "inscripcion_id", "plan_version": "plan_version_id"})
+
+
+_COURSE = {"elemento_id": "elemento", "catedra_cod": "codigo", "catedra_nombre": "nombre"}
+
+
+def extract_exam_inscriptions(rel: Relations) -> DataFrame:
+    """Exam sign-ups with the sitting's date and course, exam type and plan."""
+    calls = look_up(rel("llamados_mesa"), rel("mesas_examen"), "mesa_examen", "mesa_examen", elemento="elemento")
+    calls = look_up(calls, rel("elementos"), "elemento", "elemento", **_COURSE)
+    df = look_up(rel("insc_examen"), calls, "llamado_mesa", "llamado_mesa", fecha_mesa_examen="fecha",
+                 **{c: c for c in _COURSE})
+    df = look_up(df, rel("instancias"), "instancia", "instancia", instancia_desc="nombre")
+    return _signups(df, rel).withColumnRenamed("instancia", "instancia_id").select(
+        "inscripcion_id", "alumno", "elemento_id", "instancia_id", "plan_version_id", "catedra_cod", "catedra_nombre",
+        "instancia_desc", "plan_version_desc", "fecha_mesa_examen", "source_db")
+
+
+def extract_course_inscriptions(rel: Relations) -> DataFrame:
+    """Course sign-ups with the section's course and term name, and the plan."""
+    terms = look_up(rel("periodos_lectivos"), rel("periodos"), "periodo", "periodo", nombre="nombre")
+    sections = look_up(rel("comisiones"), rel("elementos"), "elemento", "elemento", **_COURSE)
+    sections = look_up(sections, terms, "periodo_lectivo", "periodo_lectivo", term="nombre")
+    df = look_up(rel("insc_cursada"), sections, "comision", "comision", periodo_lectivo="term", **{c: c for c in _COURSE})
+    return _signups(df, rel).withColumnRenamed("estado", "estado_inscripcion").select(
+        "inscripcion_id", "alumno", "elemento_id", "plan_version_id", "catedra_cod", "catedra_nombre", "periodo_lectivo",
+        "plan_version_desc", "estado_inscripcion", "fecha_inscripcion", "source_db")
+
+
+def extract_elementos(rel: Relations) -> DataFrame:
     """The course catalog."""
-    return src.read("sga_elementos").select(
-        "elemento", F.col("codigo").alias("materia_codigo"), F.col("nombre").alias("materia_nombre"))
+    return rel("elementos").select("elemento", F.col("codigo").alias("materia_codigo"),
+                                   F.col("nombre").alias("materia_nombre"), "source_db")
 
 
-def extract_instancias(src: Source) -> DataFrame:
+def extract_instancias(rel: Relations) -> DataFrame:
     """Exam types."""
-    return src.read("sga_instancias").select(
-        "instancia", F.col("nombre").alias("instancia_nombre"))
-
-
-def _section_years(src: Source) -> DataFrame:
-    # Section -> term -> period: the academic year (and term) of a section.
-    sc = _pick(src.read("sga_comisiones"), "sc",
-               {"comision": "id", "elemento": "elemento", "periodo_lectivo": "pl"})
-    pl = _pick(src.read("sga_periodos_lectivos"), "pl", {"periodo_lectivo": "id", "periodo": "per"})
-    pe = _pick(src.read("sga_periodos"), "pe",
-               {"periodo": "id", "anio_academico": "anio", "nombre": "nombre"})
-    return (sc.join(pl, F.col("sc_pl") == F.col("pl_id"), "inner")
-            .join(pe, F.col("pl_per") == F.col("pe_id"), "inner"))
-
-
-def extract_attendance(src: Source) -> DataFrame:
-    """Accumulated attendance per student and section, with its year."""
-    att = src.read("sga_clases_asistencia_acum")
-    j = att.join(_section_years(src), att["comision"] == F.col("sc_id"), "inner")
-    return j.select("alumno", F.col("pe_anio").alias("anio_academico"), "porc_asistencia",
-                    "total_inasistencias")
-
-
-def extract_academic(src: Source) -> DataFrame:
-    """Course enrolments with their section evaluation detail (grade as
-    text); rows without detail keep NULL grade, result and date."""
-    ic = src.read("sga_insc_cursada").select("alumno", F.col("comision").alias("_com"))
-    years = _section_years(src)
-    ev = _pick(src.read("sga_evaluaciones"), "ev", {"evaluacion": "id", "entidad": "entidad"})
-    det = _pick(src.read("sga_eval_detalle_cursadas"), "det",
-                {"evaluacion": "ev", "alumno": "alumno", "nota_cursada": "nota",
-                 "resultado_cursada": "res", "fecha_regular": "fecha"})
-    j = (ic.join(years, F.col("_com") == F.col("sc_id"), "inner")
-         .join(ev, F.col("ev_entidad") == F.col("sc_id"), "left")
-         .join(det, (F.col("det_ev") == F.col("ev_id")) & (F.col("det_alumno") == F.col("alumno")),
-               "left"))
-    return (j.where(F.col("pe_anio").isNotNull())
-            .select("alumno", F.col("pe_anio").alias("anio_academico"),
-                    F.col("pl_id").alias("periodo_lectivo"), F.col("sc_elemento").alias("elemento"),
-                    F.col("det_nota").cast("string").alias("nota_cursada"),
-                    F.col("det_res").alias("resultado_cursada"),
-                    F.col("det_fecha").alias("fecha_nota")))
-
-
-def extract_exam_inscriptions(src: Source) -> DataFrame:
-    """Exam sign-ups with the sitting date, course, exam type and plan."""
-    ie = src.read("sga_insc_examen")
-    lm = _pick(src.read("sga_llamados_mesa"), "lm",
-               {"llamado_mesa": "id", "mesa_examen": "mesa", "fecha": "fecha"})
-    me = _pick(src.read("sga_mesas_examen"), "me", {"mesa_examen": "id", "elemento": "elemento"})
-    el = _pick(src.read("sga_elementos"), "el",
-               {"elemento": "id", "codigo": "codigo", "nombre": "nombre"})
-    it = _pick(src.read("sga_instancias"), "it", {"instancia": "id", "nombre": "nombre"})
-    pv = _pick(src.read("sga_planes_versiones"), "pv", {"plan_version": "id", "nombre": "nombre"})
-    j = (ie.join(lm, ie["llamado_mesa"] == F.col("lm_id"), "left")
-         .join(me, F.col("lm_mesa") == F.col("me_id"), "left")
-         .join(el, F.col("me_elemento") == F.col("el_id"), "left")
-         .join(it, ie["instancia"] == F.col("it_id"), "left")
-         .join(pv, ie["plan_version"] == F.col("pv_id"), "left"))
-    return j.select(
-        F.col("inscripcion").alias("inscripcion_id"), "alumno",
-        F.col("el_id").alias("elemento_id"), F.col("instancia").alias("instancia_id"),
-        F.col("plan_version").alias("plan_version_id"), F.col("el_codigo").alias("catedra_cod"),
-        F.col("el_nombre").alias("catedra_nombre"), F.col("it_nombre").alias("instancia_desc"),
-        F.col("pv_nombre").alias("plan_version_desc"), F.col("lm_fecha").alias("fecha_mesa_examen"))
-
-
-def extract_course_inscriptions(src: Source) -> DataFrame:
-    """Course sign-ups with section course, term name and plan."""
-    ic = src.read("sga_insc_cursada")
-    sc = _pick(src.read("sga_comisiones"), "sc",
-               {"comision": "id", "elemento": "elemento", "periodo_lectivo": "pl"})
-    el = _pick(src.read("sga_elementos"), "el",
-               {"elemento": "id", "codigo": "codigo", "nombre": "nombre"})
-    pl = _pick(src.read("sga_periodos_lectivos"), "pl", {"periodo_lectivo": "id", "periodo": "per"})
-    pe = _pick(src.read("sga_periodos"), "pe", {"periodo": "id", "nombre": "nombre"})
-    pv = _pick(src.read("sga_planes_versiones"), "pv", {"plan_version": "id", "nombre": "nombre"})
-    j = (ic.join(sc, ic["comision"] == F.col("sc_id"), "left")
-         .join(el, F.col("sc_elemento") == F.col("el_id"), "left")
-         .join(pl, F.col("sc_pl") == F.col("pl_id"), "left")
-         .join(pe, F.col("pl_per") == F.col("pe_id"), "left")
-         .join(pv, ic["plan_version"] == F.col("pv_id"), "left"))
-    return j.select(
-        F.col("inscripcion").alias("inscripcion_id"), "alumno", F.col("el_id").alias("elemento_id"),
-        F.col("plan_version").alias("plan_version_id"), F.col("el_codigo").alias("catedra_cod"),
-        F.col("el_nombre").alias("catedra_nombre"), F.col("pe_nombre").alias("periodo_lectivo"),
-        F.col("pv_nombre").alias("plan_version_desc"),
-        F.col("estado").alias("estado_inscripcion"), "fecha_inscripcion")
-
-
-def _copy(relation: str, cols: list[str]) -> Callable[[Source], DataFrame]:
-    def extract(src: Source) -> DataFrame:
-        return src.read(relation).select(*cols)
-    extract.__name__ = f"extract_{relation}"
-    return extract
-
-
-extract_perdida_regularidades = _copy("sga_perdida_regularidad", [
-    "perdida_regularidad", "alumno", "anio_academico", "fecha", "fecha_control_desde",
-    "fecha_control_hasta"])
-extract_alumnos_hist_calidad = _copy("sga_alumnos_hist_calidad",
-                                     ["alumno", "fecha", "calidad", "motivo_calidad"])
-extract_reinscripciones = _copy("sga_reinscripciones",
-                                ["alumno", "anio_academico", "nro_transaccion",
-                                 "fecha_reinscripcion"])
-
-
-def extract_history(src: Source) -> DataFrame:
-    """The academic-history view, every column."""
-    return src.read("vw_hist_academica")
-
-
-def extract_history_basic(src: Source) -> DataFrame:
-    """The basic academic-history view, read when the full one fails."""
-    return src.read("vw_hist_academica_basica")
-
-
-def trimmed_key(c: Column) -> Column:
-    """A key written as text or number, trimmed, for matching an id as text:
-    ' 7 ' matches 7, '007' does not."""
-    return F.trim(c.cast("string"))
-
-
-def _address(mdp: DataFrame, localities: DataFrame, districts: DataFrame,
-             prefix: str) -> DataFrame:
-    """Resolve one address: its locality by trimmed text key, and its
-    district as the typed value when all digits, else the locality's."""
-    loc = _pick(localities, f"{prefix}_l", {"localidad": "id", "nombre": "nombre",
-                                            "dpto_partido": "dpto"})
-    dis = _pick(districts, f"{prefix}_d", {"dpto_partido": "id", "nombre": "nombre"})
-    key = trimmed_key(F.col(f"{prefix}_localidad"))
-    j = mdp.join(loc, key == F.col(f"{prefix}_l_id").cast("string"), "left")
-    resolved = F.coalesce(digits_to_id(F.col(f"{prefix}_departamento")), F.col(f"{prefix}_l_dpto"))
-    j = j.withColumn(f"{prefix}_dpto_resolved", resolved)
-    return (j.join(dis, F.col(f"{prefix}_dpto_resolved") == F.col(f"{prefix}_d_id"), "left")
-            .drop(f"{prefix}_l_id", f"{prefix}_l_dpto", f"{prefix}_d_id"))
-
-
-def extract_census(src: Source) -> DataFrame:
-    """Every survey of every person with household, both addresses, work,
-    funding, activities, disability and prior study; districts resolved.
-
-    The census resource then keeps each person's latest survey per source.
-    """
-    surveys = src.read("mdp_datos_censales").select(
-        "dato_censal", "persona", F.col("fecha_relevamiento").alias("fecha"))
-    personal = src.read("mdp_datos_personales")
-    economic = src.read("mdp_datos_economicos")
-    activities = src.read("mdp_datos_actividades")
-    disability = src.read("mdp_datos_discapacidad")
-    studies = src.read("mdp_datos_estudios")
-    localities, districts = src.read("mug_localidades"), src.read("mug_dptos_partidos")
-
-    def code(rel: str, key: str, alias: str) -> DataFrame:
-        return _pick(src.read(rel), alias, {key: "id", "descripcion": "desc"})
-
-    j = (surveys.join(personal, "dato_censal", "left")
-         .join(economic, "dato_censal", "left")
-         .join(activities, "dato_censal", "left")
-         .join(disability, "dato_censal", "left")
-         .join(studies.withColumnRenamed("persona", "_est_persona"),
-               F.col("persona") == F.col("_est_persona"), "left"))
-    for prefix in ("periodo_lectivo", "procedencia"):
-        j = _address(j, localities, districts, prefix)
-    ec, tv = code("mdp_estados_civiles", "estado_civil", "ec"), code(
-        "mdp_tipo_vivienda", "tipo_vivienda", "tv")
-    te, ne = code("mdp_trabajo_existe", "trabajo_existe", "te"), code(
-        "mdp_nivel_estudio", "nivel_estudio", "ne")
-    si = _pick(src.read("sga_instituciones"), "si",
-               {"institucion": "id", "nombre_abreviado": "desc"})
-    cs = _pick(src.read("sga_colegios_secundarios"), "cs", {"colegio": "id", "nombre": "desc"})
-    j = (j.join(ec, F.col("estado_civil") == F.col("ec_id"), "left")
-         .join(tv, F.col("tipo_vivienda") == F.col("tv_id"), "left")
-         .join(te, F.col("trabajo_existe") == F.col("te_id"), "left")
-         .join(ne, F.col("nivel_estudio") == F.col("ne_id"), "left")
-         .join(si, F.col("institucion") == F.col("si_id"), "left")
-         .join(cs, F.col("colegio") == F.col("cs_id"), "left"))
-
-    def addr(prefix: str) -> list[Column]:
-        return [F.col(f"{prefix}_calle"), F.col(f"{prefix}_numero"),
-                F.col(f"{prefix}_dpto_resolved").alias(f"{prefix}_departamento"),
-                F.col(f"{prefix}_d_nombre").alias(f"{prefix}_departamento_desc"),
-                F.col(f"{prefix}_localidad").cast("long").alias(f"{prefix}_localidad"),
-                F.col(f"{prefix}_l_nombre").alias(f"{prefix}_localidad_desc"),
-                F.col(f"{prefix}_barrio"), F.col(f"{prefix}_codigo_postal")]
-
-    funding = ["familiar", "plan_social", "trabajo", "beca", "otro", "descripcion"]
-    return j.select(
-        "persona", "fecha", "estado_civil", F.col("ec_desc").alias("estado_civil_desc"),
-        F.col("unido_hecho").alias("union_pareja"), "cantidad_hijos", "situacion_padre",
-        "situacion_madre", "cobertura_salud", "tipo_vivienda",
-        F.col("tv_desc").alias("tipo_vivienda_desc"), "vive_con",
-        *addr("periodo_lectivo"), *addr("procedencia"),
-        "trabajo_existe", F.col("te_desc").alias("trabajo_existe_desc"), "trabajo_hora_sem",
-        "beca", *[F.col(f"costeo_estudios_{k}").alias(f"costeos_estudios_{k}") for k in funding],
-        "tecnologia_int_casa", "tecnologia_pc_casa", "tecnologia_int_movil", "deportes",
-        "disc_auditiva", "disc_visual", "disc_motora", "disc_otra", "otra_descripcion",
-        "nivel_estudio", F.col("ne_desc").alias("nivel_estudio_desc"), "institucion",
-        F.col("si_desc").alias("institucion_desc"), "institucion_otra", "colegio",
-        F.col("cs_desc").alias("colegio_desc"), F.col("colegio_otro").alias("colegio_otra"))
-
-
-# Extract table name -> builder from normalized relations.
-EXTRACTS: dict[str, Callable[[Source], DataFrame]] = {
+    return rel("instancias").select("instancia", F.col("nombre").alias("instancia_nombre"), "source_db")
+
+
+def graded(extract: DataFrame) -> DataFrame:
+    """The course-evaluation extract with its grade as a number where it strictly is one."""
+    return extract.withColumn("nota_cursada", strict_number("nota_cursada"))
+
+
+#: Extract table -> how it is built.  Other tables are relations of their own.
+EXTRACTS: dict[str, Callable[[Relations], DataFrame]] = {
     "students": extract_students,
     "personas": extract_personas,
     "elementos": extract_elementos,
@@ -307,19 +242,18 @@ EXTRACTS: dict[str, Callable[[Source], DataFrame]] = {
     "attendance": extract_attendance,
     "academic": extract_academic,
     "census": extract_census,
-    "perdida_regularidades": extract_perdida_regularidades,
-    "alumnos_hist_calidad": extract_alumnos_hist_calidad,
     "exam_inscriptions": extract_exam_inscriptions,
     "course_inscriptions": extract_course_inscriptions,
-    "reinscripciones": extract_reinscripciones,
-    "historia_academica": extract_history,
-    "historia_academica_basica": extract_history_basic,
 }
 
 
 @dataclass
 class ExtractSource:
-    """A source of normalized relations, read as the load resources' extracts."""
+    """A source of relations, read as the extract tables that the warehouse loads.
+
+    ``inner`` reads relations by the names used here; a JDBC source maps them to
+    its own tables.
+    """
 
     inner: Source
 
@@ -328,4 +262,6 @@ class ExtractSource:
         return self.inner.name
 
     def read(self, table: str) -> DataFrame:
-        return EXTRACTS[table](self.inner)
+        def relation(name: str) -> DataFrame:
+            return self.inner.read(name).withColumn("source_db", F.lit(self.name))
+        return EXTRACTS[table](relation) if table in EXTRACTS else relation(table)
