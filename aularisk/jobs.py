@@ -371,6 +371,24 @@ def orphan_key_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
                                     {n: c.silver[n] for n in quality.FACT_TABLES})
 
 
+def dimension_key_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows of each dimension whose key is missing or shared."""
+    return quality.dimension_key_audit(_ctx(spark, raw_dir).silver)
+
+
+def dropout_by_attribute(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Dropout rates of social and personal groups."""
+    c = _ctx(spark, raw_dir)
+    return analytics.dropout_by_attribute(c.gold["static_features"], c.silver["fact_dropout"])
+
+
+def dropout_definitions(spark: SparkSession, raw_dir: str, anio: int | None = None) -> DataFrame:
+    """Dropout per student by loss of standing, inactivity and early loss."""
+    s = _ctx(spark, raw_dir).silver
+    return analytics.dropout_definitions(s["dim_student"], s["fact_dropout"], s["fact_course_enrollment"],
+                                         s["fact_attendance"], s["fact_exam_inscription"], anio)
+
+
 def raw_duplicate_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Exact repeats per raw table."""
     c = _ctx(spark, raw_dir)
@@ -507,4 +525,4 @@ __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "annotations", "dt", "Sequence", "DataFrame", "SparkSession", "analytics",
     "gold_plans", "quality", "reports", "gold_tables", "first_load_views",
     "silver_tables", "configure", "RAW_TABLES", "RawTables", "Context", "Names",
-    "pipeline", "RESOURCES", "Warehouse", "INCREMENTAL"}]
+    "pipeline", "extracts", "RESOURCES", "Warehouse", "INCREMENTAL"}]

@@ -35,11 +35,11 @@ def in_or_null(c: Column | str, values: Sequence[str]) -> Column:
     return c.isNull() | c.isin(list(values))
 
 
-def latest_period(df: DataFrame, col: str) -> DataFrame:
-    """Rows holding the table-wide largest ``col``.
+def latest_period(df: DataFrame, col: str, among: DataFrame | None = None) -> DataFrame:
+    """Rows holding the largest ``col`` of the table, or of ``among``.
 
     The maximum is an uncorrelated scalar subquery: Spark computes it once
     with a partial aggregate and filters with the value.
     """
-    latest = df.agg(F.max(col)).scalar()
+    latest = (df if among is None else among).agg(F.max(col)).scalar()
     return df.where(F.col(col) == latest)

@@ -59,6 +59,54 @@ def student_year_spine(fact_academic: DataFrame, fact_reinscription: DataFrame,
             .withColumn("es_ultimo", flag(F.col("time_step") == F.col("n_steps"))))
 
 
+#: Attributes by which groups of students are compared.
+GROUP_ATTRIBUTES = (
+    "sexo", "modalidad", "tipo_ingreso", "estado_civil", "cantidad_hijos", "vive_con", "cobertura_salud", "tipo_vivienda",
+    "trabajo_existe", "beca", "tecnologia_int_casa", "tecnologia_pc_casa", "nivel_estudio_previo",
+    "residencia_departamento", "origen_departamento")
+
+
+def dropout_by_attribute(static_features: DataFrame, fact_dropout: DataFrame) -> DataFrame:
+    """Students, dropouts and the dropout rate per value of each social or personal attribute.
+
+    Each student's attributes become rows of name and text, so that all are
+    counted in one scan.  A missing value is a group of its own.
+    """
+    lost = fact_dropout.select("alumno_id").distinct().withColumn("_lost", F.lit(1))
+    pairs = F.array(*[F.struct(F.lit(c).alias("atributo"), F.col(c).cast("string").alias("valor"))
+                      for c in GROUP_ATTRIBUTES])
+    return (static_features.join(lost, "alumno_id", "left").select("_lost", F.inline(pairs))
+            .groupBy("atributo", "valor")
+            .agg(F.count(F.lit(1)).alias("estudiantes"), F.count("_lost").alias("desertores"))
+            .withColumn("tasa", F.col("desertores") / F.col("estudiantes")))
+
+
+def dropout_definitions(dim_student: DataFrame, fact_dropout: DataFrame, fact_enrollment: DataFrame,
+                        fact_attendance: DataFrame, fact_exam: DataFrame, anio: int | None = None) -> DataFrame:
+    """Per student and entry year: dropout by three definitions, as of a year.
+
+    Loss of standing, loss within two years of entry, and a year without
+    attendance, course or exam sign-ups.  The year is by default the last with
+    attendance; students who enter later are left out.  A student's loss years
+    are a short list and activity is one row per student, so no join repeats
+    students.
+    """
+    year = F.lit(anio) if anio is not None else fact_attendance.agg(F.max("anio_academico")).scalar()
+    losses = (fact_dropout.where(F.col("anio_academico") <= year).groupBy("alumno_id")
+              .agg(F.collect_set("anio_academico").alias("_losses")))
+    active = (fact_attendance.select("alumno_id", "anio_academico")
+              .union(fact_enrollment.select("alumno_id", F.year("fecha_inscripcion")))
+              .union(fact_exam.select("alumno_id", F.year("fecha_mesa_examen")))
+              .where(F.col("anio_academico") == year).select("alumno_id").distinct().withColumn("_active", F.lit(1)))
+    students = dim_student.where(F.col("anio_ingreso") <= year).select("alumno_id", "anio_ingreso").distinct()
+    early = F.arrays_overlap("_losses", F.array(F.col("anio_ingreso"), F.col("anio_ingreso") + 1))
+    return students.join(losses, "alumno_id", "left").join(active, "alumno_id", "left").select(
+        "alumno_id", F.col("anio_ingreso").cast("int").alias("anio_ingreso"),
+        flag(F.col("_losses").isNotNull()).alias("perdida_regularidad"),
+        flag(F.col("_active").isNull()).alias("inactividad"),
+        flag(F.coalesce(early, F.lit(False))).alias("desercion_temprana"))
+
+
 def dropout_label_panel(spine: DataFrame, fact_dropout: DataFrame) -> DataFrame:
     """Per spine row: dropout that year, and in the next observed year."""
     drops = (fact_dropout.select("alumno_id", "anio_academico").distinct()

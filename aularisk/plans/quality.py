@@ -13,6 +13,34 @@ FACT_TABLES = ("fact_course_enrollment", "fact_academic_performance",
                "fact_dropout", "fact_student_status_history")
 
 
+#: The column that should name one row of each dimension.
+DIMENSION_KEYS = {
+    "dim_periodo": "anio_academico", "dim_propuesta": "propuesta_id", "dim_facultad": "facultad_id",
+    "dim_plan_version": "plan_version_id", "dim_elemento": "elemento_id", "dim_instancia": "instancia_id",
+    "dim_ubicacion": "ubicacion_id", "dim_persona": "persona_id", "dim_census": "persona_id",
+    "dim_student": "alumno_id",
+}
+
+
+def dimension_key_audit(dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Per dimension: rows, and rows whose key is missing or shared, which multiply joined facts.
+
+    Counted from the number of rows per key, so a key with many rows is reduced
+    within each task.  An empty dimension has a row of zeros.
+    """
+    parts = []
+    for name, key in DIMENSION_KEYS.items():
+        n, known = F.col("n"), F.col("key").isNotNull()
+        keys = dimensions[name].groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("n"))
+        total = {"filas": F.sum("n"), "claves": F.count("key"),
+                 "claves_repetidas": F.count_if(known & (n > 1)),
+                 "filas_repetidas": F.sum(F.when(known & (n > 1), n)),
+                 "filas_sin_clave": F.sum(F.when(~known, n)), "max_filas": F.max(F.when(known, n))}
+        parts.append(keys.agg(F.lit(name).alias("dimension"), *[
+            F.coalesce(x, F.lit(0)).cast("long").alias(c) for c, x in total.items()]))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def orphan_key_audit(dim_student: DataFrame, facts: Mapping[str, DataFrame]) -> DataFrame:
     """Per fact: rows, and rows whose student id is not in dim_student.
 
