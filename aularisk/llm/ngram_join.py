@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aularisk.llm.hashing import mix, parts_for, pieces, window_hashes, word_hashes
+from aularisk.llm.hashing import mix, parts_for, pieces, positions, window_hashes, word_hashes
 from aularisk.llm.substring_dedup import deal, document_part, top_bits
 from aularisk.session import stored
 
@@ -258,10 +258,15 @@ def _open_groups(sets: DataFrame, tokens: DataFrame, groups: DataFrame, pct: int
         "id", "group", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block")), "blocks")
     at = tokens.join(placed, "id")
     mixed = at.groupBy("h").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("h")
-    at = stored(at.join(mixed, "h").select("h", "id", "group", "block"), "open-shingles")
-    # Sets of the later group are held against blocks of the earlier one.
-    target = at.select("h", F.col("group").alias("to"), F.col("block").alias("to_block")).distinct()
-    pairs = stored(at.join(target, "h").where("group > to").select("id", "group", "to", "to_block").distinct(), "queries")
+    at = stored(at.join(mixed, "h").select("h", "id", "group", "block", "n", "rest"), "open-shingles")
+    # Sets of the later group are held against blocks of the earlier one.  From the
+    # first shingle that two sets share, neither has more than its rest to share,
+    # which must be enough for their sizes.
+    target = at.groupBy("h", F.col("group").alias("to"), F.col("block").alias("to_block")) \
+        .agg(F.max("rest").alias("to_rest"), F.min("n").alias("to_n"))
+    enough = (100 + pct) * F.least("rest", "to_rest") >= pct * (F.col("n") + F.col("to_n"))
+    pairs = stored(at.join(target, (at["h"] == target["h"]) & (F.col("group") > F.col("to")) & enough)
+                   .select("id", "group", "to", "to_block").distinct(), "queries")
     salts = pairs.groupBy("to", "to_block").agg(F.ceil(F.count(F.lit(1)) / queries).cast("int").alias("salts"))
     asked = pairs.join(salts, ["to", "to_block"]).withColumn("salt", F.pmod(F.xxhash64("id"), "salts").cast("int")) \
         .join(sets.select("id", "n", "tokens"), "id")
@@ -322,9 +327,13 @@ def similar_groups(docs: DataFrame, width: int = 5, pct: int = 75, id_col: str =
             n = batch.column(1).to_numpy()
             cut = [t.as_buffer()[: 8 * k] for t, k in zip(batch.column(2), n.tolist(), strict=True)]
             h = np.frombuffer(b"".join(cut), "<i8")
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column(0).to_numpy(), n)), pa.array(h)], ["id", "h"])
+            shared = pa.compute.binary_length(batch.column(2)).to_numpy() // 8
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(batch.column(0).to_numpy(), n)), pa.array(h), pa.array(np.repeat(batch.column(3).to_numpy(), n)),
+                 pa.array(np.repeat(shared, n) - positions(n))], ["id", "h", "n", "rest"])
 
-    tokens = sets.select("id", "prefix", "tokens").mapInArrow(rare, "id long, h long")
+    # ``rest`` counts the set's shared shingles from this one on, in an order that all sets have in common.
+    tokens = sets.select("id", "prefix", "tokens", "n").mapInArrow(rare, "id long, h long, n long, rest long")
     several = tokens.groupBy("h").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("h")
     tokens = stored(tokens.join(several, "h"), "rare-shingles")
     groups = tokens.select("id").distinct().withColumn("group", F.col("id"))
