@@ -127,9 +127,14 @@ def _runs(w: np.ndarray, stretch: np.ndarray, known: list[Survivors], longest: i
             good[at] = True
 
 
+def _parts(mass: int, threshold: int) -> int:
+    """Bits of the number of hash partitions whose frequent phrases fit a summary."""
+    return max(4, (2 * mass // (threshold * COUNTERS)).bit_length())
+
+
 def _survivors(texts: DataFrame, known: list[Survivors], mass: int, threshold: int, longest: int) -> Survivors:
     """One pass of summaries over the next kind of runs."""
-    parts = max(4, (2 * mass // (threshold * COUNTERS)).bit_length())
+    parts = _parts(mass, threshold)
     bits = min(MAX_BITS, max(20, parts + 3, (16 * mass // threshold).bit_length()))
     parts = min(parts, bits - 3)
     shared = texts.sparkSession.sparkContext.broadcast(known)
@@ -177,13 +182,18 @@ def _survivors(texts: DataFrame, known: list[Survivors], mass: int, threshold: i
     return Survivors(bits, data)
 
 
-def _count(texts: DataFrame, known: list[Survivors], longest: int) -> DataFrame:
-    """``lang``, ``phrase`` and ``f``: counts of the surviving runs per piece of text."""
+def _count(texts: DataFrame, known: list[Survivors], parts: int, threshold: int, longest: int) -> DataFrame:
+    """``lang``, ``phrase`` and ``f`` of all phrases that are frequent, counted by their text.
+
+    Each piece of text sends its counts packed by hash partition, so a phrase
+    that is everywhere is one entry per piece.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(known)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, data, ends in pieces(batch.column(1), _PIECE):
+                langs = batch.column(0)[a:b].dictionary_encode()
                 w, own, stretch, starts = _phrase_words(batch.column(0)[a:b], data, ends)
                 if not len(w):
                     continue
@@ -199,20 +209,46 @@ def _count(texts: DataFrame, known: list[Survivors], longest: int) -> DataFrame:
                 inside = np.ones(len(laid), bool)
                 inside[to + size - 1] = False
                 laid[inside] = plain[~blank]
-                for count, at, h in _runs(w, stretch, shared.value, longest):
-                    _, first, n = np.unique(h, return_index=True, return_counts=True)
+                found = []
+                for words, at, h in _runs(w, stretch, shared.value, longest):
+                    h, first, n = np.unique(h, return_index=True, return_counts=True)
                     at = at[first]
-                    last = at + count - 1
-                    length = to[last] + size[last] - 1 - to[at]
-                    offsets = np.concatenate(([0], np.cumsum(length)))
-                    text = laid[np.arange(offsets[-1]) + np.repeat(to[at] - offsets[:-1], length)]
-                    phrases = pa.LargeBinaryArray.from_buffers(
-                        pa.large_binary(), len(at), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(text)])
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0)[a:b].take(pa.array(own[at])), phrases.cast(pa.binary()), pa.array(n)],
-                        ["lang", "phrase", "f"])
+                    found.append((h, n, to[at], to[at + words - 1] + size[at + words - 1] - 1 - to[at], own[at]))
+                h, n, begin, length, row = map(np.concatenate, zip(*found, strict=True))
+                key = (h >> _U(64 - parts)).astype(np.int64) + (langs.indices.to_numpy()[row].astype(np.int64) << parts)
+                order = np.argsort(key, kind="stable")
+                key, n, begin, length = key[order], n[order], begin[order], length[order]
+                offsets = np.concatenate(([0], np.cumsum(length)))
+                text = laid[np.arange(offsets[-1]) + np.repeat(begin - offsets[:-1], length)]
+                cuts = np.append(np.flatnonzero(np.diff(key, prepend=-1)), len(key))
+                rows = [(int(key[i]) & ((1 << parts) - 1), langs.dictionary[int(key[i]) >> parts].as_py(),
+                         text[offsets[i]: offsets[j]].tobytes(), length[i:j].astype("<i4").tobytes(), n[i:j].astype("<i8").tobytes())
+                        for i, j in zip(cuts, cuts[1:], strict=False)]
+                yield pa.RecordBatch.from_pylist(
+                    [dict(zip(("part", "lang", "phrases", "lengths", "counts"), r, strict=True)) for r in rows],
+                    pa.schema([("part", pa.int64()), ("lang", pa.string()), *((c, pa.binary()) for c in ("phrases", "lengths", "counts"))]))
+
+    def add_up(tables: list[pa.Table]) -> pa.Table:
+        return pa.concat_tables(tables).group_by(["lang", "phrase"]).aggregate([("f", "sum")]).rename_columns(["lang", "phrase", "f"])
 
-    return texts.mapInArrow(run, "lang string, phrase binary, f long")
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, waiting = [], 0
+        for batch in batches:
+            for r in batch.to_pylist():
+                offsets = np.concatenate(([0], np.cumsum(np.frombuffer(r["lengths"], "<i4"), dtype=np.int32))).astype(np.int32)
+                phrases = pa.BinaryArray.from_buffers(pa.binary(), len(offsets) - 1,
+                                                      [None, pa.py_buffer(offsets), pa.py_buffer(r["phrases"])])
+                found.append(pa.table({"lang": pa.repeat(r["lang"], len(phrases)), "phrase": phrases,
+                                       "f": np.frombuffer(r["counts"], "<i8")}))
+                waiting += len(phrases)
+                if waiting > COUNTERS:
+                    found, waiting = [add_up(found)], 0
+        if found:
+            total = add_up(found)
+            yield from total.filter(pa.compute.greater_equal(total["f"], threshold)).to_batches()
+
+    packed = texts.mapInArrow(scan, "part long, lang string, phrases binary, lengths binary, counts binary")
+    return packed.repartition(1 << parts, "part").mapInArrow(merge, "lang string, phrase binary, f long")
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5, lang_col: str = "lang",
@@ -243,7 +279,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5, la
     known: list[Survivors] = []
     for _ in range(min(longest, 3)):
         known.append(_survivors(texts, known, mass, min_count, longest))
-    counted = _count(texts, known, longest).groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
+    counted = _count(texts, known, _parts(mass, min_count), min_count, longest)
     return stored(counted.withColumn("phrase", F.col("phrase").cast("string")), "frequent-phrases"), totals
 
 
