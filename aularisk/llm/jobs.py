@@ -76,7 +76,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in 24 shards, and its shard if there were 25."""
-    return shard_documents(documents(spark, folder), regular_tree(24), regular_tree(25))
+    return shard_documents(documents(spark, folder), regular_tree(24), regular_tree(24, added=1))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

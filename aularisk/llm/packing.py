@@ -15,14 +15,17 @@ from aularisk.llm.tables import words
 LENGTHS = (512, 1024, 2048, 4096, 8192)
 
 
-def best_fit(lengths: Sequence[int], capacities: Sequence[int], overhead: int = 16) -> tuple[list[int], list[int]]:
+def best_fit(lengths: Sequence[int], capacities: Sequence[int], overhead: int = 256,
+             attention: int = 16384) -> tuple[list[int], list[int]]:
     """The bin of each piece, and the capacity of each bin.
 
     Pieces go longest first into the open bin with the least room that still
     holds them.  Where none does, a bin opens in the size with the least cost
-    per token, a bin costing its capacity plus ``overhead`` and holding no
-    more than is left to pack.  At the end each bin shrinks to the smallest
-    capacity that holds its contents.
+    for what it can hold of the rest.  A bin costs its capacity, ``overhead``,
+    and attention, which grows with the square of the capacity and equals the
+    capacity at ``attention``.  So short pieces don't fill the longest
+    sequences.  At the end each bin shrinks to the smallest capacity that
+    holds its contents.
     """
     sizes, room, used, at = sorted(capacities), [], [], [0] * len(lengths)
     left = sum(lengths)
@@ -32,7 +35,7 @@ def best_fit(lengths: Sequence[int], capacities: Sequence[int], overhead: int =
         if k < len(room):
             free, b = room.pop(k)
         else:
-            free = min((c for c in sizes if c >= n), key=lambda c: ((c + overhead) / min(c, left), c))
+            free = min((c for c in sizes if c >= n), key=lambda c: ((c + overhead + c * c / attention) / min(c, left), c))
             b = len(used)
             used.append(0)
         at[i] = b

@@ -20,16 +20,14 @@ class Shard:
     weight: float = 1.0
 
 
-def regular_tree(shards: int, per_rack: int = 4, racks: int = 2) -> list[Shard]:
-    """``shards`` equal shards in full racks and regions; names hold no slash.
+def regular_tree(shards: int, added: int = 0, per_rack: int = 4, racks: int = 2) -> list[Shard]:
+    """``shards`` equal shards in racks and regions, and ``added`` later ones; names hold no slash.
 
-    Shards beyond the last full region each form a region of their own, so
-    that adding one takes documents only into itself.
+    Each later shard is a region of its own.  No other region's weight changes,
+    so it takes documents only into itself.
     """
-    size = per_rack * racks
-    full = shards // size * size
-    return [Shard(i, f"region{i // size}", f"rack{i // per_rack}") if i < full
-            else Shard(i, f"single{i}", f"single{i}") for i in range(shards)]
+    return [Shard(i, f"region{i // (per_rack * racks)}", f"rack{i // per_rack}") for i in range(shards)] \
+        + [Shard(i, f"single{i}", f"single{i}") for i in range(shards, shards + added)]
 
 
 def place(df: DataFrame, key: str, tree: list[Shard], out: str) -> DataFrame:

@@ -39,7 +39,7 @@ class ToxicityModel:
 
 
 def fit_pu(own: np.ndarray, slots: np.ndarray, toxic: np.ndarray, prior: float, bits: int = 18,
-           min_toxic: int = 5, epochs: int = 60, batch: int = 2000, rate: float = 0.05,
+           min_toxic: int = 5, epochs: int = 60, least_steps: int = 600, batch: int = 2000, rate: float = 0.05,
            decay: float = 1e-4, seed: int = 7) -> ToxicityModel:
     """Minimise the non-negative positive-unlabelled risk with Adam.
 
@@ -49,7 +49,8 @@ def fit_pu(own: np.ndarray, slots: np.ndarray, toxic: np.ndarray, prior: float,
     ``prior * l(toxic, 1) + max(0, l(unlabelled, 0) - prior * l(toxic, 0))``.
     Where the second term turns negative the step goes the other way, which
     keeps the model from learning the unlabelled texts by heart.  Words that
-    fewer than ``min_toxic`` toxic texts hold get no weight.
+    fewer than ``min_toxic`` toxic texts hold get no weight.  Few texts are gone
+    through more often, for at least ``least_steps`` steps.
     """
     n, size = len(toxic), 1 << bits
     count = np.bincount(slots[toxic[own]], minlength=size)
@@ -63,7 +64,7 @@ def fit_pu(own: np.ndarray, slots: np.ndarray, toxic: np.ndarray, prior: float,
     positive, unlabelled = np.flatnonzero(toxic), np.flatnonzero(~toxic)
     if not len(positive) or not len(unlabelled):
         return ToxicityModel(np.zeros(size), float(w[-1]), bits)
-    for _ in range(epochs):
+    for _ in range(max(epochs, least_steps // -(-len(unlabelled) // batch))):
         rng.shuffle(unlabelled)
         for a in range(0, len(unlabelled), batch):
             u = unlabelled[a: a + batch]
@@ -102,7 +103,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = 20_000,
     chosen = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()) \
         .groupBy(id_col).agg(F.max(label_col).alias("label")) \
         .orderBy(F.xxhash64(id_col), id_col).limit(max_texts)
-    texts = docs.join(F.broadcast(chosen), id_col).select(
+    texts = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col).select(
         F.col("label").cast("int").alias("label"), (F.pmod(F.xxhash64(F.lit("hidden"), F.col(id_col)), F.lit(1000))
                                                     < int(1000 * hidden)).alias("hide"),
         F.coalesce(text_col, F.lit("")).cast("binary").alias("text"), F.col(id_col).alias("id"))
