@@ -6,6 +6,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,10 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aularisk.llm.hashing import PIECE, pieces, span_hashes
+
 #: Fragments whose ids a worker keeps; beyond it the memory starts anew.
-CACHE = 400_000
+CACHE = 2_000_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -43,21 +46,53 @@ def certain_cuts(tokens: list[bytes]) -> np.ndarray:
     A merge joins bytes that stand side by side in some token, so none ever
     crosses a pair that no token holds.  Of those pairs the table keeps the
     ones where the split into words can't depend on the other side either: a
-    blank after anything but a blank, and a letter after a letter.
+    blank after anything but a blank, a letter after a letter, and the places
+    where a run of ASCII letters, digits or signs ends.  An apostrophe can
+    belong to the letters after it.
     """
-    blank = np.zeros(256, bool)
-    blank[list(b" \t\n\x0b\x0c\r")] = True
-    letter = np.zeros(256, bool)
-    letter[[*range(65, 91), *range(97, 123)]] = True
+    def among(*codes: int) -> np.ndarray:
+        out = np.zeros(256, bool)
+        out[list(codes)] = True
+        return out
+
+    blank, plain = among(*b" \t\n\x0b\x0c\r"), among(*range(128))
+    letter, digit = among(*range(65, 91), *range(97, 123)), among(*range(48, 58))
+    sign = among(*range(33, 127)) & ~letter & ~digit
     cuts = np.outer(~blank, blank) | np.outer(letter, letter)
+    cuts |= np.outer(letter, plain & ~letter) | np.outer(digit, plain & ~digit)
+    cuts |= np.outer(sign, digit) | np.outer(sign & ~among(39), letter)
     for token in tokens:
         for a, b in zip(token, token[1:], strict=False):
             cuts[a, b] = False
     return cuts
 
 
+@lru_cache(2)
+def _token_table(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    tokens, added = vocabulary(path)
+    tokens |= {i: t.encode() for t, i in added.items()}
+    row = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+    sizes = np.array([len(t) for t in row], np.int64)
+    return np.frombuffer(b"".join(row), np.uint8), np.cumsum(sizes) - sizes, sizes
+
+
+def spread(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``counts`` consecutive numbers from each of ``first`` on."""
+    return np.arange(counts.sum()) + np.repeat(first - (np.cumsum(counts) - counts), counts)
+
+
+def spell(ids: np.ndarray, table: tuple[np.ndarray, np.ndarray, np.ndarray]) -> bytes:
+    """The bytes that token ids stand for."""
+    data, first, sizes = table
+    return data[spread(first[ids], sizes[ids])].tobytes()
+
+
 class FragmentEncoder:
-    """Encodes whole texts as the tokenizer file says, fragment by fragment."""
+    """Encodes whole texts as the tokenizer file says, fragment by fragment.
+
+    All fragments of a piece of text are hashed at once, and only distinct ones
+    are looked up among those that the worker has met before.
+    """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -66,58 +101,97 @@ class FragmentEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        tokens, self.added = vocabulary(path)
+        tokens, added = vocabulary(path)
+        self.added = [t.encode() for t in added]
         self.cuts = certain_cuts(list(tokens.values())).ravel()
-        self.sizes = np.zeros(max(tokens) + 1, np.int64)
-        self.sizes[list(tokens)] = [len(t) for t in tokens.values()]
+        self.spelling = _token_table(path)
         #: Last bytes after which a text may always be cut before a space.
         self.before_space = frozenset(np.flatnonzero(self.cuts.reshape(256, 256)[:, 32]).tolist())
-        if any(" " in t for t in self.added):  # such a token could reach over the cut
+        if any(b" " in t for t in self.added):  # such a token could reach over the cut
             self.before_space = frozenset()
-        self.known: dict[bytes, bytes] = {}
+        self._forget()
 
-    def _fragments(self, text: bytes) -> list[bytes]:
-        b = np.frombuffer(text, np.uint8)
-        at = np.flatnonzero(self.cuts[(b[:-1].astype(np.uint16) << 8) | b[1:]]) + 1
-        at = at.tolist()
-        return [text[i:j] for i, j in zip([0, *at], [*at, len(text)], strict=True)]
+    def _forget(self) -> None:
+        #: Hashes in ascending order, and the number of each one's fragment.
+        self.hashes, self.numbers = np.empty(0, np.uint64), np.empty(0, np.int32)
+        self.ids = np.empty(0, "<u4")
+        self.ends = np.zeros(1, np.int64)
 
-    def _learn(self, fragments: set[bytes]) -> None:
-        """Encode fragments that aren't known yet.
+    def _learn(self, hashes: np.ndarray, fragments: list[bytes]) -> None:
+        """Encode fragments that aren't known yet; ``hashes`` ascend.
 
         Those between which a text could be cut for certain are encoded in one
         go, as one text, and told apart by the sizes of the tokens.
         """
-        last = self.before_space
-        chain = [x for x in fragments if x[0] == 32 and x[-1] in last]
-        others = list(fragments.difference(chain))
-        joined, *coded = self.tokenizer.encode_batch_fast(
-            [b"".join(chain).decode(), *[x.decode() for x in others]], add_special_tokens=False)
-        self.known.update((x, np.array(e.ids, "<u4").tobytes()) for x, e in zip(others, coded, strict=True))
+        in_line = np.array([x[0] == 32 and x[-1] in self.before_space for x in fragments])
+        linked = [x for x, c in zip(fragments, in_line.tolist(), strict=True) if c]
+        others = [x.decode() for x, c in zip(fragments, in_line.tolist(), strict=True) if not c]
+        joined, *coded = self.tokenizer.encode_batch_fast([b"".join(linked).decode(), *others], add_special_tokens=False)
         ids = np.array(joined.ids, "<u4")
-        cut = 4 * np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(x) for x in chain]))
-        ends, raw = (cut + 4).tolist(), ids.tobytes()
-        self.known.update((x, raw[a:b]) for x, a, b in zip(chain, [0, *ends], ends, strict=False))
+        cut = np.searchsorted(np.cumsum(self.spelling[2][ids]), np.cumsum([len(x) for x in linked])) + 1
+        coded = [e.ids for e in coded]
+        sizes = np.concatenate((np.diff(cut, prepend=0), [len(x) for x in coded])).astype(np.int64)
+        numbers = np.empty(len(fragments), np.int32)
+        numbers[np.argsort(~in_line, kind="stable")] = np.arange(len(fragments)) + len(self.numbers)
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.numbers = np.insert(self.hashes, at, hashes), np.insert(self.numbers, at, numbers)
+        self.ids = np.concatenate((self.ids, ids, np.fromiter(chain.from_iterable(coded), "<u4")))
+        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(sizes)))
+
+    def _encode_fragments(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all fragments, and how many each has."""
+        hashes, first, which = np.unique(span_hashes(data, starts), return_index=True, return_inverse=True)
+        if len(self.hashes) > CACHE:
+            self._forget()
+        known = np.append(self.hashes, np.uint64(0))[np.searchsorted(self.hashes, hashes)] == hashes
+        if not known.all():
+            stops = np.append(starts, len(data))
+            new = first[~known]
+            spans = zip(stops[new].tolist(), stops[new + 1].tolist(), strict=True)
+            self._learn(hashes[~known], [data[a:b].tobytes() for a, b in spans])
+        number = self.numbers[np.searchsorted(self.hashes, hashes)][which]
+        counts = self.ends[number + 1] - self.ends[number]
+        return self.ids[spread(self.ends[number], counts)], counts
+
+    def encode_joined(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts laid end to end, and how many each text has.
+
+        ``data`` holds the bytes, ``ends`` where each text ends.
+        """
+        begins = np.concatenate(([0], ends[:-1])).astype(np.int64)
+        if not len(data):
+            return np.empty(0, "<u4"), np.zeros(len(ends), np.int64)
+        cut = np.ones(len(data), bool)
+        cut[1:] = self.cuts[(data[:-1].astype(np.uint16) << 8) | data[1:]]
+        cut[begins[begins < len(data)]] = True
+        starts = np.flatnonzero(cut)
+        groups = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(data), PIECE)), len(starts)))
+        stops = np.append(starts, len(data))
+        parts = [self._encode_fragments(data[stops[a]: stops[b]], starts[a:b] - starts[a])
+                 for a, b in zip(groups[:-1], groups[1:], strict=True)]
+        ids, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
+        total = np.concatenate(([0], np.cumsum(counts)))
+        sizes = total[np.searchsorted(starts, ends)] - total[np.searchsorted(starts, begins)]
+        whole = data.tobytes()
+        if any(t in whole for t in self.added) or spell(ids, self.spelling) != whole:
+            # Added tokens are found in a whole text before anything else.  The
+            # other case is that of two fragments with the same hash.
+            coded = [self.tokenizer.encode(whole[a:b].decode(), add_special_tokens=False).ids
+                     for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
+            return np.concatenate([np.array(x, "<u4") for x in coded]), np.array([len(x) for x in coded])
+        return ids, sizes
+
+    def encode_column(self, texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Runs of whole texts of a binary column: first and last row, ids, and ids per text."""
+        for a, b, data, ends in pieces(texts):
+            yield a, b, *self.encode_joined(data, ends)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        cut, whole = [], {}
-        added = [t.encode() for t in self.added]
-        for text in texts:
-            if any(t in text for t in added):
-                # Added tokens are found in the whole text before anything else.
-                ids = self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
-                whole[len(cut)] = np.array(ids, "<u4").tobytes()
-                cut.append([])
-            else:
-                cut.append(self._fragments(text) if text else [])
-        if len(self.known) > CACHE:
-            self.known.clear()
-        new = set().union(*cut).difference(self.known)
-        if new:
-            self._learn(new)
-        known = self.known.__getitem__
-        return [whole[i] if i in whole else b"".join(map(known, fragments)) for i, fragments in enumerate(cut)]
+        out = []
+        for _, _, ids, sizes in self.encode_column(pa.array(texts, pa.binary())):
+            out += [x.tobytes() for x in np.split(ids, np.cumsum(sizes)[:-1])]
+        return out
 
 
 @lru_cache(2)
@@ -144,27 +218,17 @@ def encode_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", te
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(SparkFiles.get(name))
         for batch in batches:
-            for a in range(0, len(batch), 500):
-                part = batch.slice(a, 500)
-                coded = coder.encode(part.column(1).to_pylist())
-                ends = np.cumsum([0, *[len(x) // 4 for x in coded]]).astype(np.int32)
-                ids = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(coded), "<i4")))
-                yield pa.RecordBatch.from_arrays([part.column(0), ids], ["id", "ids"])
+            for a, b, ids, sizes in coder.encode_column(batch.column(1)):
+                ends = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(a, b - a), pa.ListArray.from_arrays(ends, pa.array(ids.astype("<i4")))],
+                    ["id", "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text")) \
         .mapInArrow(run, f"id {kind}, ids array<int>").withColumnRenamed("id", id_col)
 
 
-@lru_cache(2)
-def _token_table(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    tokens, added = vocabulary(path)
-    tokens |= {i: t.encode() for t, i in added.items()}
-    row = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
-    sizes = np.array([len(t) for t in row], np.int64)
-    return np.frombuffer(b"".join(row), np.uint8), np.cumsum(sizes) - sizes, sizes
-
-
 def decode_documents(encoded: DataFrame, tokenizer: str, ids_col: str = "ids", out: str = "decoded") -> DataFrame:
     """``encoded`` with the text of ``ids_col`` as a column ``out``.
 
@@ -176,15 +240,12 @@ def decode_documents(encoded: DataFrame, tokenizer: str, ids_col: str = "ids", o
     names = schema.fieldNames()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        data, first, sizes = _token_table(SparkFiles.get(name))
+        table = _token_table(SparkFiles.get(name))
         for batch in batches:
             texts = []
             for ids in batch.column(batch.schema.get_field_index(ids_col)):
                 i = ids.values.to_numpy(zero_copy_only=False) if ids.is_valid else np.empty(0, np.int32)
-                i = i[(i >= 0) & (i < len(sizes))]
-                n = sizes[i]
-                at = np.arange(n.sum()) + np.repeat(first[i] - (np.cumsum(n) - n), n)
-                texts.append(data[at].tobytes().decode("utf-8", "replace"))
+                texts.append(spell(i[(i >= 0) & (i < len(table[2]))], table).decode("utf-8", "replace"))
             keep = [c for c in names if c != out]
             yield pa.RecordBatch.from_arrays(
                 [*[batch.column(batch.schema.get_field_index(c)) for c in keep], pa.array(texts, pa.string())],

@@ -79,6 +79,12 @@ def placed_word_hashes(data: np.ndarray, ends: np.ndarray, fold: bool = False,
     return mix(np.add.reduceat(values, starts) * down[starts]), counts, starts
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The hash of every span of ``data``; each reaches to the next one's start."""
+    up, down = powers(len(data))
+    return mix(np.add.reduceat(_letters(False, b"")[data] * up[: len(data)], starts) * down[starts])
+
+
 def window_hashes(words: np.ndarray, counts: np.ndarray, width: int,
                   short: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Rolling hashes of every ``width`` consecutive words of each text, and the windows per text.
