@@ -183,7 +183,7 @@ class FragmentEncoder:
 
     def encode_column(self, texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """Runs of whole texts of a binary column: first and last row, ids, and ids per text."""
-        for a, b, data, ends in pieces(texts):
+        for a, b, data, ends in pieces(texts, PIECE // 2):
             yield a, b, *self.encode_joined(data, ends)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
