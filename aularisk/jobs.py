@@ -14,14 +14,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aularisk.plans import analytics, gold as gold_plans, quality, reports
+from aularisk.plans import analytics, gold as gold_plans, outlook, quality, reports
 from aularisk.plans.gold import gold_tables
 from aularisk.plans.layers import first_load_views
 from aularisk.plans.silver import silver_tables
 from aularisk.plans import pipeline
 from aularisk.session import configure
 from aularisk.sources import extracts
-from aularisk.sources.raw import RAW_TABLES, RawTables
+from aularisk.sources.raw import RAW_TABLES, RawTables, normalize_types, table_path
 from aularisk.sources.resources import RESOURCES
 from aularisk.sources.warehouse import Warehouse
 
@@ -389,6 +389,29 @@ def dropout_definitions(spark: SparkSession, raw_dir: str, anio: int | None = No
                                          s["fact_attendance"], s["fact_exam_inscription"], anio)
 
 
+def features_known_at_year_end(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What was known about each student when an academic year ended, and whether standing was lost next."""
+    c = _ctx(spark, raw_dir)
+    return outlook.features_known_at_year_end(c.silver, c.raw["census"])
+
+
+def dropout_predictor_strength(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How well each yearly variable separates later dropouts."""
+    return outlook.dropout_predictor_strength(_ctx(spark, raw_dir).gold["temporal_features"])
+
+
+def dropout_or_programme_change(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Where students went on who lost standing in a programme."""
+    s = _ctx(spark, raw_dir).silver
+    return outlook.dropout_or_programme_change(s["dim_student"], s["fact_dropout"])
+
+
+def platform_connections(spark: SparkSession, raw_dir: str, pausa: int = 30) -> DataFrame:
+    """Connections and hours per user of the learning platform."""
+    events = normalize_types(configure(spark).read.parquet(table_path(raw_dir, "events")))
+    return outlook.platform_connections(events, pausa)
+
+
 def raw_duplicate_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Exact repeats per raw table."""
     c = _ctx(spark, raw_dir)
@@ -412,6 +435,14 @@ def dropout_risk_classifier(spark: SparkSession, raw_dir: str) -> DataFrame:
     return models.dropout_risk_classifier(feats, names)
 
 
+def early_warning_lists(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each year's students, most at risk first; the quality of every list is stored as a gold table."""
+    c = _ctx(spark, raw_dir)
+    lists, quality_rows = outlook.early_warning_lists(outlook.known_at_year_end(c.silver, c.raw["census"]))
+    Warehouse.create(spark).write_table("gold", "early_warning_quality", quality_rows)
+    return outlook.numbered(lists)
+
+
 def dropout_sequence_forecaster(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Dropout forecasts 1-3 observed years ahead of each student's last year."""
     from aularisk.plans import models
@@ -440,6 +471,15 @@ load_students = _load("students", "Replace the raw students table (admitted or "
 load_personas = _load("personas", "Replace the raw persons table and return it.")
 load_elementos = _load("elementos", "Replace the raw course catalog and return it.")
 load_attendance = _load("attendance", "Replace the raw attendance table and return it.")
+
+
+def load_instancias(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Replace the raw list of exam types with those of all sources, and return it."""
+    wh = Warehouse.create(spark)
+    wh.write_table("raw", "instancias", extracts.extract_instancias(_relations(spark, raw_dir)))
+    return wh.read("instancias")
+
+
 load_historia_incremental = _load("historia_academica", "Append fingerprinted history rows "
                                   "past each source's date mark; the rows appended.")
 
@@ -525,4 +565,4 @@ __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "annotations", "dt", "Sequence", "DataFrame", "SparkSession", "analytics",
     "gold_plans", "quality", "reports", "gold_tables", "first_load_views",
     "silver_tables", "configure", "RAW_TABLES", "RawTables", "Context", "Names",
-    "pipeline", "extracts", "RESOURCES", "Warehouse", "INCREMENTAL"}]
+    "pipeline", "extracts", "outlook", "normalize_types", "table_path", "RESOURCES", "Warehouse", "INCREMENTAL"}]
