@@ -425,8 +425,13 @@ def dropout_risk_classifier(spark: SparkSession, raw_dir: str) -> DataFrame:
     from a model trained on earlier years."""
     from aularisk.plans import models
     c = _ctx(spark, raw_dir)
-    panel = analytics.dropout_label_panel(_spine(c), c.silver["fact_dropout"])
-    feats, names = models.risk_features(panel, c.gold["mart_student_academic_summary"],
+    # Labels go by academic year; as features, facts count from the year in which they were known.
+    spine, losses = _spine(c), c.silver["fact_dropout"]
+    known = analytics.dropout_label_panel(spine, models.by_year_known(losses, "fecha_dropout"))
+    panel = analytics.dropout_label_panel(spine, losses).drop("dropout_en_anio") \
+        .join(known.select("alumno_id", "anio_academico", "dropout_en_anio"), ["alumno_id", "anio_academico"])
+    evaluations = models.by_year_known(c.silver["fact_academic_performance"], "fecha_evaluacion")
+    feats, names = models.risk_features(panel, gold_plans.mart_student_academic_summary(evaluations),
                                         models.yearly_activity(c.silver["fact_attendance"],
                                                                c.silver["fact_reinscription"],
                                                                c.silver["fact_exam_inscription"]),

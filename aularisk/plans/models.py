@@ -43,6 +43,12 @@ def _filled(df: DataFrame, cols) -> tuple[DataFrame, list[str]]:
     return df.select("*", *out), names
 
 
+def by_year_known(facts: DataFrame, date: str) -> DataFrame:
+    """Dated facts, each under its academic year or, where it is dated later, the year of its date."""
+    year = F.greatest(F.col("anio_academico"), F.year(date)).cast("int")
+    return facts.where(F.col(date).isNotNull() & F.col("anio_academico").isNotNull()).withColumn("anio_academico", year)
+
+
 def yearly_activity(attendance: DataFrame, reinscription: DataFrame, exams: DataFrame) -> DataFrame:
     """Attendance, re-enrolments and exam sign-ups per student and year.
 

@@ -70,3 +70,15 @@ def test_forecasts_beat_a_constant_on_held_out_years(spark, data_dir):
         auc = BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="label").evaluate(
             seen.where(F.col("horizonte") == h))
         assert auc > 0.55, (h, auc)  # a constant forecast has 0.5
+
+
+def test_facts_count_from_the_year_in_which_they_were_known(spark):
+    import datetime as dt
+
+    from aularisk.plans.models import by_year_known
+
+    # Made-up facts: dated before, in and after their academic year, and undated.
+    rows = [(1, 2020, dt.date(2019, 12, 1)), (2, 2020, dt.date(2020, 5, 1)), (3, 2020, dt.date(2021, 2, 1)),
+            (4, 2020, None), (5, None, dt.date(2020, 1, 1))]
+    facts = spark.createDataFrame(rows, "alumno_id long, anio_academico int, fecha date")
+    assert {r.alumno_id: r.anio_academico for r in by_year_known(facts, "fecha").collect()} == {1: 2020, 2: 2020, 3: 2021}
