@@ -13,6 +13,7 @@ from aularisk.plans.silver import fact_academic_performance
 from aularisk.session import folder_names, new_folder
 from aularisk.sources.compaction import compact, storage_summary
 from aularisk.sources.multi import discover_sources, jdbc_options
+from aularisk.sources.recovery import recover_missed
 from aularisk.sources.resources import HISTORY_SCHEMA
 from aularisk.sources.warehouse import Warehouse
 from aularisk.streaming.history_ingest import start_history_ingest
@@ -75,6 +76,52 @@ def test_compaction_keeps_rows_marks_and_later_loads(spark, data_dir):
     assert sum(n.startswith("merged-") for n in folder_names(spark, f"{wh.root}/_state/raw/{NAME}")) == 2
 
 
+def test_recovery_appends_what_marks_skipped(spark, data_dir):
+    wh = Warehouse.create(spark, "test-recovery")
+    first = [evaluation(1, 2020, "P", "8"), evaluation(2, 2020, "P", "7", fecha=dt.date(2999, 1, 1))]
+    _load(wh, _history(spark, data_dir, first), "a", "b")
+    # A late correction, twice in the source; rows after the mark that ran ahead; one without a date.
+    late = [evaluation(1, 2019, "D", "2")] * 2 + [evaluation(3, 2021, "P", "9"), evaluation(4, 2021, "P", "9", fecha=None)]
+    whole = _history(spark, data_dir, first + late)
+    assert [s.rows for s in _load(wh, whole, "a", "b")[1]] == [0, 0]
+    before, marks = _content(wh.read(NAME)), _content(wh.marks())
+    sources = [FrameSource(s, {NAME: whole}) for s in ("a", "b", "new")] + [FrameSource("gone", {})]
+
+    # Stopped after writing: nothing changes.
+    stopping = Warehouse(spark, wh.root)
+    stopping.commit = lambda **_: (_ for _ in ()).throw(KeyboardInterrupt())
+    with pytest.raises(KeyboardInterrupt):
+        recover_missed(stopping, NAME, sources)
+    assert _content(Warehouse(spark, wh.root).read(NAME)) == before
+
+    run, statuses = recover_missed(wh, NAME, sources)
+    assert [(s.status, s.rows) for s in statuses] == [("loaded", 2), ("loaded", 2), ("loaded", 0), ("loaded", 0)]
+    assert sorted((r.source_db, r.alumno, r.anio_academico) for r in wh.appended(NAME, run).collect()) == [
+        ("a", 1, 2019), ("a", 3, 2021), ("b", 1, 2019), ("b", 3, 2021)]
+    assert set(before) < set(_content(wh.read(NAME))) and _content(wh.marks()) == marks
+    full = Warehouse.create(spark, "test-recovery")
+    _load(full, whole, "a", "b")
+    assert _content(wh.read(NAME)) == _content(full.read(NAME))
+    again, statuses = recover_missed(wh, NAME, sources)
+    assert sum(s.rows for s in statuses) == wh.appended(NAME, again).count() == 0
+    assert [s.rows for s in _load(wh, whole, "a", "b")[1]] == [0, 0]
+
+
+def test_recovery_needs_one_view_per_source(spark, data_dir):
+    wh = Warehouse.create(spark, "test-recovery")
+    old, new = (_history(spark, data_dir, [evaluation(1, y, "P", "8")]) for y in (2019, 2020))
+    wh.load(NAME, [FrameSource("a", {f"{NAME}_basica": old})])
+    _load(wh, new)
+    for _ in range(2):
+        status = recover_missed(wh, NAME, [FrameSource("a", {NAME: new})])[1][0]
+        assert status.status == "failed" and "_basica" in status.error
+        compact(wh, NAME)  # merged batches still tell their views
+    wh.load(NAME, [FrameSource("lost", {NAME: old})])
+    assert "not readable" in recover_missed(wh, NAME, [FrameSource("lost", {})])[1][0].error
+    with pytest.raises(ValueError, match="no key"):
+        recover_missed(wh, "students", [])
+
+
 def test_refreshed_mart_equals_a_rebuild(spark, data_dir):
     wh = Warehouse.create(spark, "test-refresh")
     first = [evaluation(i, y, r, "8", renglon=y) for i in range(4) for y, r in ((2018, "P"), (2020, "D"))]
