@@ -55,3 +55,14 @@ def test_yearly_panel_aggregates_without_row_expansion(spark, data_dir):
 def test_status_numbering_partitions_by_student_and_day(spark, data_dir):
     plan = _plan(jobs.fact_student_status_history(spark, f"{data_dir}/sf0.001"))
     assert "hashpartitioning(alumno_id" in plan and "__b" in plan
+
+
+@pytest.mark.parametrize("name", [
+    "course_grade_quantiles_approx",
+])
+def test_history_is_dealt_by_fingerprint_before_it_is_sorted(spark, data_dir, name):
+    # Sorted first, all rows of a scan would be in one task's memory.
+    plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    compared = plan.split("partial_min(struct(alumno")
+    assert len(compared) > 1
+    assert all("Exchange hashpartitioning(dwh_pk" in below.split("FileScan")[0] for below in compared[1:])
