@@ -59,7 +59,7 @@ def test_status_numbering_partitions_by_student_and_day(spark, data_dir):
 
 @pytest.mark.parametrize("name", [
     "course_grade_quantiles_approx", "distinct_students_per_course_approx", "dropout_predictor_strength",
-    "fact_academic_performance", "student_year_median_grade", "temporal_features",
+    "fact_academic_performance", "student_year_median_grade", "temporal_features", "training_dataset",
 ])
 def test_history_is_dealt_by_fingerprint_before_it_is_sorted(spark, data_dir, name):
     # Sorted first, all rows of a scan would be in one task's memory.
