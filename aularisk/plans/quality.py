@@ -63,12 +63,12 @@ def orphan_key_audit(dim_student: DataFrame, facts: Mapping[str, DataFrame]) ->
 
 def raw_duplicate_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per raw table: rows, distinct rows (all columns, NULLs equal) and
-    repeated rows.  Copies collapse in the map-side distinct."""
+    repeated rows."""
     parts = []
     for name, df in tables.items():
         # Group by every column: each group is one distinct row, its count
-        # the copies; copies collapse in the map-side partial aggregate.
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        # the copies.  Rows are dealt first, so no task holds the distinct rows of a whole scan.
+        groups = df.repartition(*df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(groups.agg(
             F.lit(name).alias("tabla"),
             F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("filas"),

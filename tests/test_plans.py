@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from aularisk import jobs
+from aularisk.sources.raw import RAW_TABLES
 
 CHECKED = ["mart_student_academic_summary", "mart_student_engagement",
            "mart_student_risk_features", "mart_cohort_analysis", "temporal_features",
@@ -67,3 +68,8 @@ def test_history_is_dealt_by_fingerprint_before_it_is_sorted(spark, data_dir, na
     compared = plan.split("partial_min(struct(alumno")
     assert len(compared) > 1
     assert all("Exchange hashpartitioning(dwh_pk" in below.split("FileScan")[0] for below in compared[1:])
+
+
+def test_duplicate_audit_deals_rows_before_it_counts_them(spark, data_dir):
+    plan = _plan(jobs.raw_duplicate_audit(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("REPARTITION_BY_COL") == len(RAW_TABLES)
