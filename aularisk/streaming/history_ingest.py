@@ -55,8 +55,8 @@ def process_batch(wh: Warehouse, stream_name: str, batch: DataFrame, batch_id: i
     """Fingerprint, de-duplicate and store one micro-batch, then commit it."""
     path = f"{wh.root}/raw/{RESOURCE}/stream={stream_name}/batch={batch_id}"
     df = normalize_types(batch)
+    stored = _stored_candidates(wh, df, path)  # from the rows as they came: this reads their dates alone
     df = dedup_on_key(df.withColumn(KEY, fingerprint(df)), KEY)
-    stored = _stored_candidates(wh, df, path)
     if stored is not None:
         df = df.join(stored, KEY, "left_anti").select(*df.columns)
     columns = ",".join(df.columns)

@@ -9,6 +9,7 @@ import datetime as dt
 
 from aularisk.session import new_folder
 from aularisk.sources.warehouse import Warehouse
+from aularisk.streaming import history_ingest
 from aularisk.streaming.history_ingest import HISTORY_STREAM_SCHEMA, start_history_ingest
 from fakes import FakeRaw, evaluation
 
@@ -37,3 +38,16 @@ def test_stream_restarts_without_loss_or_repeats(spark, data_dir):
     assert sorted(r.alumno for r in stored.collect()) == [1, 2, 3, 4, 5]
     assert stored.select("dwh_pk").distinct().count() == 5
     assert dt.date(1999, 6, 1) in [r.fecha for r in stored.collect()]
+
+
+def test_batch_is_compared_by_date_before_rows_are_fingerprinted(spark, data_dir, monkeypatch):
+    seen = []
+    found = history_ingest._stored_candidates
+    monkeypatch.setattr(history_ingest, "_stored_candidates",
+                        lambda wh, batch, path: seen.append(batch.columns) or found(wh, batch, path))
+    rows = FakeRaw(spark, f"{data_dir}/sf0.001", historia_academica=[evaluation(1, 2020, "P", "8")])["historia_academica"]
+    wh = Warehouse.create(spark, "test-batch")
+    for i in range(2):
+        history_ingest.process_batch(wh, "test", rows, i)
+    assert wh.read("historia_academica").count() == 1
+    assert all("dwh_pk" not in columns for columns in seen)
