@@ -36,3 +36,14 @@ def test_stored_tables_equal_direct_jobs(spark, refreshed, layer, name):
     assert stored.columns == direct.columns
     assert counts[(layer, name)] == stored.count()
     assert _rows(stored) == _rows(direct)
+
+
+def test_tables_built_from_gold_read_it_as_stored(refreshed, monkeypatch):
+    _, wh, _ = refreshed
+    files = {}
+    monkeypatch.setattr(wh, "write_table", lambda layer, name, df, *_: files.update({name: df.inputFiles()}))
+    pipeline.rebuild_gold(wh)
+    for name, part in (("training_dataset", "temporal_features"),
+                       ("mart_student_risk_features", "mart_student_academic_summary")):
+        assert any(f"/gold/{part}/" in f for f in files[name])
+        assert not any("/silver/fact_academic_performance/" in f for f in files[name])
