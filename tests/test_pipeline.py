@@ -11,7 +11,8 @@ from aularisk.sources.warehouse import Warehouse
 TABLES = [("silver", "dim_student"), ("silver", "fact_academic_performance"),
           ("silver", "fact_dropout"), ("silver", "fact_student_status_history"),
           ("gold", "mart_cohort_analysis"), ("gold", "mart_student_engagement"),
-          ("gold", "temporal_features")]
+          ("gold", "temporal_features"), ("gold", "training_dataset"),
+          ("gold", "mart_student_risk_features")]
 
 
 def _rows(df):
