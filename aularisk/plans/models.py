@@ -144,16 +144,17 @@ def dropout_sequence_forecaster(training: DataFrame, horizons=HORIZONS,
     ahead = []
     for h in horizons:
         ahead.append(F.max("dropout_flag").over(w.rowsBetween(1, h)).alias(f"_y{h}"))
-    stacked = panel.select("*", last.alias("_last"), *ahead).select(
-        "*", F.explode(F.array(*[F.lit(h) for h in horizons])).alias("horizonte"))
+    panel, names = _filled(panel.select("*", last.alias("_last"), *ahead), SEQUENCE_FEATURES)
+    # Stored once per panel row; the copies per horizon are made when it is read.
+    panel = stored(panel.select("alumno_id", "anio_academico", "time_step", "_last", *[f"_y{h}" for h in horizons], *names),
+                   "forecast-features")
+    stacked = panel.select("*", F.explode(F.array(*[F.lit(h) for h in horizons])).alias("horizonte"))
     label = F.coalesce(*[F.when(F.col("horizonte") == h, F.col(f"_y{h}")) for h in horizons])
     enough = F.col("time_step") + F.col("horizonte") <= F.col("_last")
-    stacked = stacked.select("*", F.when(enough, label).cast("double").alias("label"))
-    data, names = _filled(stacked, [c for c in SEQUENCE_FEATURES])
-    names = names + ["horizonte_d"]
-    data = stored(data.withColumn("horizonte_d", F.col("horizonte").cast("double")), "forecast-features")
+    data = stacked.select("*", F.when(enough, label).cast("double").alias("label"),
+                          F.col("horizonte").cast("double").alias("horizonte_d"))
     train = data.where(F.col("label").isNotNull() & (F.col("anio_academico") <= train_last_year))
-    model = _gbt(names, "label").fit(train)
+    model = _gbt([*names, "horizonte_d"], "label").fit(train)
     origin = data.where(F.col("time_step") == F.col("_last"))
     return model.transform(origin).select(
         "alumno_id", F.col("anio_academico").alias("anio_origen"),

@@ -8,6 +8,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from aularisk import jobs
+from aularisk.plans import models
 from aularisk.plans.models import dropout_sequence_forecaster, yearly_activity
 from aularisk.session import stored
 
@@ -38,6 +39,20 @@ def test_forecaster_gives_each_horizon_per_student(spark, data_dir):
     assert f.where(~F.col("probabilidad").between(0, 1)).count() == 0
 
 
+def test_forecast_features_are_stored_once_per_panel_row(spark, data_dir, monkeypatch):
+    kept = []
+
+    def keep(df, name):
+        kept.append(stored(df, name))
+        return kept[-1]
+
+    panel = stored(jobs.training_dataset(spark, f"{data_dir}/sf0.001"), "panel")
+    monkeypatch.setattr(models, "stored", keep)
+    forecast = dropout_sequence_forecaster(panel)
+    assert [df.count() for df in kept] == [panel.select("alumno_id", "time_step").distinct().count()]
+    assert forecast.count() == 3 * panel.select("alumno_id").distinct().count()
+
+
 def test_later_facts_leave_earlier_activity_unchanged(spark):
     at = "alumno_id long, anio_academico int, porc_asistencia double, total_inasistencias int"
     re = "alumno_id long, anio_academico int, fecha_reinscripcion timestamp"
