@@ -70,6 +70,11 @@ def test_history_is_dealt_by_fingerprint_before_it_is_sorted(spark, data_dir, na
     assert all("Exchange hashpartitioning(dwh_pk" in below.split("FileScan")[0] for below in compared[1:])
 
 
+def test_year_end_features_read_the_history_once(spark, data_dir):
+    plan = _plan(jobs.features_known_at_year_end(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("partial_min(struct(alumno") == 1
+
+
 def test_duplicate_audit_deals_rows_before_it_counts_them(spark, data_dir):
     plan = _plan(jobs.raw_duplicate_audit(spark, f"{data_dir}/sf0.001"))
     assert plan.count("REPARTITION_BY_COL") == len(RAW_TABLES)
