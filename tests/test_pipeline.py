@@ -48,3 +48,14 @@ def test_tables_built_from_gold_read_it_as_stored(refreshed, monkeypatch):
                        ("mart_student_risk_features", "mart_student_academic_summary")):
         assert any(f"/gold/{part}/" in f for f in files[name])
         assert not any("/silver/fact_academic_performance/" in f for f in files[name])
+
+
+def test_rows_are_sorted_once_for_their_year_folders(refreshed, monkeypatch):
+    _, wh, _ = refreshed
+    plans = {}
+    monkeypatch.setattr(wh, "write_table", lambda layer, name, df, *_: plans.update(
+        {name: df._jdf.queryExecution().optimizedPlan().toString()}))
+    pipeline.rebuild_silver(wh)
+    for name in pipeline.PARTITIONED_BY_YEAR:
+        assert plans[name].startswith("Sort [anio_academico#")
+    assert plans["dim_student"].startswith("Sort [alumno_id#")
