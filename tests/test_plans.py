@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from aularisk import jobs
+from aularisk.plans import gold
 from aularisk.sources.raw import RAW_TABLES
 
 CHECKED = ["mart_student_academic_summary", "mart_student_engagement",
@@ -78,3 +80,21 @@ def test_year_end_features_read_the_history_once(spark, data_dir):
 def test_duplicate_audit_deals_rows_before_it_counts_them(spark, data_dir):
     plan = _plan(jobs.raw_duplicate_audit(spark, f"{data_dir}/sf0.001"))
     assert plan.count("REPARTITION_BY_COL") == len(RAW_TABLES)
+
+
+def test_panel_keeps_its_partitions_apart(spark, data_dir):
+    panel = jobs.temporal_features(spark, f"{data_dir}/sf0.001")
+    assert panel.select(F.spark_partition_id()).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_panel_leaves_dropouts_of_nobody_unmarked(spark, data_dir):
+    silver = jobs.Context(spark, f"{data_dir}/sf0.001").silver
+    lost = spark.sql("select * from values (1L, 2020, date'2020-05-01'), (1L, 2020, date'2020-03-01'), (null, 2020, date'2020-04-01')"
+                     " as t(alumno_id, anio_academico, fecha_dropout)")
+    none = {n: silver[n].where("false") for n in (
+        "dim_student", "fact_academic_performance", "fact_attendance", "fact_course_enrollment", "fact_exam_inscription")}
+    signed = spark.sql("select * from values (1L, 2020, timestamp'2020-02-01'), (null, 2020, timestamp'2020-02-01')"
+                       " as t(alumno_id, anio_academico, fecha_reinscripcion)")
+    panel = gold.temporal_features(*none.values(), signed, silver["fact_student_status_history"].where("false"), lost)
+    assert {(r.alumno_id, r.dropout_flag, str(r.fecha_dropout)) for r in panel.collect()} == {
+        (1, 1, "2020-03-01"), (None, 0, "None")}
