@@ -63,3 +63,10 @@ def test_latest_per_key_with_undated_first(spark):
     df = spark.createDataFrame(rows, "p long, f date, v string")
     got = latest_per_key(df, ["p"], [F.col("f").isNull(), F.col("f")])
     assert sorted(tuple(r) for r in got.collect()) == [(1, None, "b"), (2, dt.date(2021, 1, 1), "d")]
+
+
+def test_numbering_keeps_its_partitions_apart(spark):
+    rows = spark.range(2000).selectExpr("id % 100 k", "id v")
+    got = bucketed_row_number(rows, "k", ["v"], F.floor(F.col("v") / 500))
+    assert got.select(F.spark_partition_id()).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert got.where("row_number != floor(v / 100) + 1").count() == 0
